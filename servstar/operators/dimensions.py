@@ -40,8 +40,9 @@ def resolve_dimension(dim: DataFrame, name: str) -> DataFrame:
 
 def dimension_lookup(facts: DataFrame, dim: DataFrame, name: str = "clienti") -> DataFrame:
     """Fact rows with one dimension's attributes; one output row per fact row."""
-    key, _ = DIMENSIONS[name]
-    return facts.join(resolve_dimension(dim, name), on=key, how="left")
+    key, attributes = DIMENSIONS[name]
+    joined = facts.join(resolve_dimension(dim, name), on=key, how="left")
+    return joined.select(*facts.columns, *attributes)
 
 
 def star_join(facts: DataFrame, clienti: DataFrame | None = None,

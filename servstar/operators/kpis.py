@@ -176,3 +176,55 @@ FROM (
     count(CASE WHEN stato = 'Completata' AND tempo_erogazione_minuti >= 0 THEN 1 END) AS min_n
   FROM {source} WHERE {where} GROUP BY {key_list} cliente_id) per_customer
 {group}"""
+
+
+def _kpi_sql(by: Sequence[str] = (), source: str = "fact_time", extra: str = "") -> str:
+    from servstar.operators.dimensions import STAR_CTE_SQL
+    return f"WITH {STAR_CTE_SQL}{extra}\n{kpi_select_sql(source, by)}"
+
+
+KPI_SUMMARY_SQL = _kpi_sql()
+KPI_TOTAL_REQUESTS_SQL = _kpi_sql().replace("SELECT \n", "SELECT numero_richieste FROM (SELECT \n", 1) + ")"
+KPI_TOTAL_REVENUE_SQL = _kpi_sql().replace("SELECT \n", "SELECT importo_totale FROM (SELECT \n", 1) + ")"
+KPI_AVG_SERVICE_TIME_SQL = (_kpi_sql().replace("SELECT \n", "SELECT tempo_medio_erogazione FROM (SELECT \n", 1)
+                            + ")")
+KPI_RETENTION_SQL = (_kpi_sql().replace("SELECT \n", "SELECT percentuale_fidelizzazione FROM (SELECT \n", 1)
+                     + ")")
+KPI_BY_CUSTOMER_ZONE_SQL = _kpi_sql(["zona"], "star")
+KPI_BY_SUPPLIER_CATEGORY_SQL = _kpi_sql(["categoria_servizio"], "star")
+KPI_BY_OPERATOR_TYPE_SQL = _kpi_sql(["tipo_attivita"], "star")
+KPI_BY_SUPPLIER_SQL = _kpi_sql(["fornitore_id"])
+KPI_BY_OPERATOR_SQL = _kpi_sql(["operatore_id"])
+KPI_BY_MONTH_SQL = _kpi_sql(["anno", "mese"], "star")
+KPI_BY_HOUR_OF_DAY_SQL = _kpi_sql(["ora"], "star")
+KPI_BY_WEEKDAY_SQL = _kpi_sql(["giorno_settimana"], "star")
+KPI_BY_DIMENSION_SQL = _kpi_sql(["zona", "categoria_servizio"], "star")
+KPI_BY_DAY_SQL = _kpi_sql(["giorno_data"], "star_day",
+                          ",\nstar_day AS (SELECT *, make_date(anno, mese, giorno) AS giorno_data FROM star)")
+
+def _requests_per_customer_sql() -> str:
+    from servstar.operators.fact import FACT_CTE_SQL
+    return f"""WITH {FACT_CTE_SQL}
+SELECT cliente_id, count(richiesta_id) AS num_richieste,
+       CAST(CASE WHEN count(richiesta_id) > 1 THEN 1 ELSE 0 END AS INTEGER) AS cliente_di_ritorno
+FROM fact_requests GROUP BY cliente_id"""
+
+
+REQUESTS_PER_CUSTOMER_SQL = _requests_per_customer_sql()
+
+
+def _cube_sql() -> str:
+    from servstar.operators.dimensions import STAR_CTE_SQL
+    parts = []
+    attrs = ["zona", "categoria_servizio", "tipo_attivita"]
+    for mask in range(8):
+        kept = [a for i, a in enumerate(attrs) if mask >> (2 - i) & 1]
+        inner = kpi_select_sql("star", kept)
+        cols = ", ".join(a if a in kept else f"CAST(NULL AS VARCHAR) AS {a}" for a in attrs)
+        parts.append(f"SELECT CAST({mask} AS INTEGER) AS livello, {cols}, numero_richieste, "
+                     f"importo_totale, tempo_medio_erogazione, percentuale_fidelizzazione "
+                     f"FROM ({inner})")
+    return f"WITH {STAR_CTE_SQL}\n" + "\nUNION ALL\n".join(parts)
+
+
+KPI_CUBE_SQL = _cube_sql()

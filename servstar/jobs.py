@@ -154,3 +154,30 @@ def kpi_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_cube(_star(spark, tables_dir, True, True, True, time=False))
+
+
+# Key checks and data quality
+
+def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import checks
+    t = RawTables(spark, tables_dir)
+    return checks.primary_key_violations(t.clienti, t.fornitori, t.operatori, t.richieste)
+
+
+def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import checks
+    t = RawTables(spark, tables_dir)
+    return checks.foreign_key_violations(fact.fact_requests(t.richieste), t.clienti,
+                                         t.fornitori, t.operatori)
+
+
+def unparsable_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import checks
+    return checks.unparsable_timestamps(current_requests(spark, tables_dir))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import checks
+    t = RawTables(spark, tables_dir)
+    return checks.data_quality_report(versions.current_requests(t.richieste), t.clienti,
+                                      t.fornitori, t.operatori)

@@ -30,7 +30,9 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     rank = F.struct(*order, *tie)
     chosen = (F.max if last else F.min)(rank).alias("_chosen")
     aggs = [chosen] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
-    picked = df.groupBy(*keys).agg(*aggs)
+    # Keys are nearly unique, so a map-side partial aggregate would sort every
+    # row to save almost nothing: shuffle the rows by key once instead.
+    picked = df.repartition(*keys).groupBy(*keys).agg(*aggs)
     rest = [c for c in df.columns if c not in keys]
     out = [F.col(k) for k in keys] + [F.col(f"_chosen.{c}").alias(c) for c in rest]
     return picked.select(*out, *([F.col(count_as)] if count_as else []))

@@ -5,11 +5,15 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import dimensions, fact, kpis, versions
+from servstar.operators import checks, dimensions, fact, kpis, versions
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "primary_key_violations": (jobs.primary_key_violations, checks.PRIMARY_KEY_VIOLATIONS_SQL),
+    "foreign_key_violations": (jobs.foreign_key_violations, checks.FOREIGN_KEY_VIOLATIONS_SQL),
+    "unparsable_timestamps": (jobs.unparsable_timestamps, checks.UNPARSABLE_TIMESTAMPS_SQL),
+    "data_quality_report": (jobs.data_quality_report, checks.DATA_QUALITY_REPORT_SQL),
     "current_requests": (jobs.current_requests, versions.CURRENT_REQUESTS_SQL),
     "dedup_keep_first": (jobs.dedup_keep_first, versions.DEDUP_KEEP_FIRST_SQL),
     "conflicting_request_versions": (jobs.conflicting_request_versions,

@@ -35,9 +35,10 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Co
     scale = 10 ** places
     numerator = numerator.cast(MONEY)
     denominator = denominator.cast(MONEY)
-    size = F.abs(numerator)
-    top = size * F.lit(2 * scale) + denominator
-    bottom = denominator * F.lit(2)
+    size, base = F.abs(numerator), F.abs(denominator)
+    top = size * F.lit(2 * scale) + base
+    bottom = base * F.lit(2)
     whole = ((top - top % bottom) / bottom).cast("long")
-    signed = F.when(numerator < 0, -whole).otherwise(whole)
+    negative = (numerator < 0) != (denominator < 0)
+    signed = F.when(negative & (whole != 0), -whole).otherwise(whole)
     return F.when(denominator != 0, signed.cast("double") / F.lit(float(scale)))

@@ -181,3 +181,47 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
     return checks.data_quality_report(versions.current_requests(t.richieste), t.clienti,
                                       t.fornitori, t.operatori)
+
+
+# Customer analytics
+
+def _customers(spark, tables_dir):
+    from servstar.operators import customers
+    return customers
+
+
+def customer_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers(spark, tables_dir).customer_activity_span(_facts_with_time(spark, tables_dir))
+
+
+def customer_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers(spark, tables_dir).customer_request_gaps(_facts_with_time(spark, tables_dir))
+
+
+def repeat_within_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers(spark, tables_dir).repeat_within_30_days(_facts_with_time(spark, tables_dir))
+
+
+def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return _customers(spark, tables_dir).signup_cohort_retention(
+        fact.fact_with_time(t.richieste), dimensions.resolve_dimension(t.clienti, "clienti"))
+
+
+def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers(spark, tables_dir).customer_value(_facts(spark, tables_dir))
+
+
+def monthly_new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers(spark, tables_dir).monthly_new_vs_returning_customers(
+        _facts_with_time(spark, tables_dir))
+
+
+def requests_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers(spark, tables_dir).requests_before_signup(
+        _star(spark, tables_dir, clienti=True, time=False))
+
+
+def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _customers(spark, tables_dir).top_customers_by_revenue(
+        _star(spark, tables_dir, clienti=True, time=False))

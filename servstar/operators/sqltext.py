@@ -28,9 +28,9 @@ def ratio_sql(numerator: str, denominator: str, places: int = 2) -> str:
     scale = 10 ** places
     num = f"CAST(round(CAST({numerator} AS DECIMAL(38,6)) * 1000000) AS HUGEINT)"
     den = f"CAST(round(CAST({denominator} AS DECIMAL(38,6)) * 1000000) AS HUGEINT)"
-    whole = f"((abs({num}) * {2 * scale} + {den}) // (2 * {den}))"
+    whole = f"((abs({num}) * {2 * scale} + abs({den})) // (2 * abs({den})))"
     return (f"(CASE WHEN {denominator} IS NULL OR {denominator} = 0 THEN NULL "
-            f"ELSE CAST(sign({num}) * {whole} AS DOUBLE) / {float(scale)} END)")
+            f"ELSE CAST(sign({num}) * sign({den}) * {whole} AS DOUBLE) / {float(scale)} END)")
 
 
 def money_sql(expression: str) -> str:

@@ -5,11 +5,19 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import checks, dimensions, fact, kpis, versions
+from servstar.operators import checks, customers, dimensions, fact, kpis, versions
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "customer_activity_span": (jobs.customer_activity_span, customers.CUSTOMER_ACTIVITY_SPAN_SQL),
+    "customer_request_gaps": (jobs.customer_request_gaps, customers.CUSTOMER_REQUEST_GAPS_SQL),
+    "repeat_within_30_days": (jobs.repeat_within_30_days, customers.REPEAT_WITHIN_30_DAYS_SQL),
+    "signup_cohort_retention": (jobs.signup_cohort_retention, customers.SIGNUP_COHORT_RETENTION_SQL),
+    "customer_value": (jobs.customer_value, customers.CUSTOMER_VALUE_SQL),
+    "monthly_new_vs_returning_customers": (jobs.monthly_new_vs_returning_customers, customers.MONTHLY_NEW_VS_RETURNING_CUSTOMERS_SQL),
+    "requests_before_signup": (jobs.requests_before_signup, customers.REQUESTS_BEFORE_SIGNUP_SQL),
+    "top_customers_by_revenue": (jobs.top_customers_by_revenue, customers.TOP_CUSTOMERS_BY_REVENUE_SQL),
     "primary_key_violations": (jobs.primary_key_violations, checks.PRIMARY_KEY_VIOLATIONS_SQL),
     "foreign_key_violations": (jobs.foreign_key_violations, checks.FOREIGN_KEY_VIOLATIONS_SQL),
     "unparsable_timestamps": (jobs.unparsable_timestamps, checks.UNPARSABLE_TIMESTAMPS_SQL),

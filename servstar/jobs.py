@@ -225,3 +225,48 @@ def requests_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _customers(spark, tables_dir).top_customers_by_revenue(
         _star(spark, tables_dir, clienti=True, time=False))
+
+
+# Revenue, status and supplier reports
+
+def _revenue():
+    from servstar.operators import revenue
+    return revenue
+
+
+def revenue_by_month_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().revenue_by_month_running(_facts(spark, tables_dir))
+
+
+def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().rolling_7day_revenue(_facts(spark, tables_dir))
+
+
+def revenue_share_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().revenue_share_by_supplier(_facts(spark, tables_dir))
+
+
+def top_suppliers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return _revenue().top_suppliers_by_revenue(fact.fact_requests(t.richieste), t.fornitori)
+
+
+def cancellation_rate_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().cancellation_rate_by_supplier(_facts(spark, tables_dir))
+
+
+def cross_zone_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().cross_zone_requests(
+        _star(spark, tables_dir, clienti=True, fornitori=True, time=False))
+
+
+def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().status_breakdown(_facts(spark, tables_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().weekday_hour_heatmap(_star(spark, tables_dir))
+
+
+def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue().amount_outliers(_facts(spark, tables_dir))

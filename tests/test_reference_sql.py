@@ -5,11 +5,20 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import checks, customers, dimensions, fact, kpis, versions
+from servstar.operators import checks, customers, dimensions, fact, kpis, revenue, versions
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "revenue_by_month_running": (jobs.revenue_by_month_running, revenue.REVENUE_BY_MONTH_RUNNING_SQL),
+    "rolling_7day_revenue": (jobs.rolling_7day_revenue, revenue.ROLLING_7DAY_REVENUE_SQL),
+    "revenue_share_by_supplier": (jobs.revenue_share_by_supplier, revenue.REVENUE_SHARE_BY_SUPPLIER_SQL),
+    "top_suppliers_by_revenue": (jobs.top_suppliers_by_revenue, revenue.TOP_SUPPLIERS_BY_REVENUE_SQL),
+    "cancellation_rate_by_supplier": (jobs.cancellation_rate_by_supplier, revenue.CANCELLATION_RATE_BY_SUPPLIER_SQL),
+    "cross_zone_requests": (jobs.cross_zone_requests, revenue.CROSS_ZONE_REQUESTS_SQL),
+    "status_breakdown": (jobs.status_breakdown, revenue.STATUS_BREAKDOWN_SQL),
+    "weekday_hour_heatmap": (jobs.weekday_hour_heatmap, revenue.WEEKDAY_HOUR_HEATMAP_SQL),
+    "amount_outliers": (jobs.amount_outliers, revenue.AMOUNT_OUTLIERS_SQL),
     "customer_activity_span": (jobs.customer_activity_span, customers.CUSTOMER_ACTIVITY_SPAN_SQL),
     "customer_request_gaps": (jobs.customer_request_gaps, customers.CUSTOMER_REQUEST_GAPS_SQL),
     "repeat_within_30_days": (jobs.repeat_within_30_days, customers.REPEAT_WITHIN_30_DAYS_SQL),

@@ -270,3 +270,41 @@ def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _revenue().amount_outliers(_facts(spark, tables_dir))
+
+
+# Operator history
+
+def _staff():
+    from servstar.operators import staff
+    return staff
+
+
+def operator_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _staff().operator_history_scd2(RawTables(spark, tables_dir).variazioni_operatori)
+
+
+def requests_with_operator_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    staff = _staff()
+    return staff.requests_with_operator_as_of(fact.fact_with_time(t.richieste),
+                                              staff.operator_history_scd2(t.variazioni_operatori))
+
+
+def kpi_by_operator_zone_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    staff = _staff()
+    return staff.kpi_by_operator_zone_as_of(fact.fact_with_time(t.richieste),
+                                            staff.operator_history_scd2(t.variazioni_operatori))
+
+
+def operator_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    staff = _staff()
+    return staff.operator_snapshot_drift(dimensions.resolve_dimension(t.operatori, "operatori"),
+                                         staff.operator_history_scd2(t.variazioni_operatori))
+
+
+def operator_rank_in_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return _staff().operator_rank_in_zone(fact.fact_requests(t.richieste),
+                                          dimensions.resolve_dimension(t.operatori, "operatori"))

@@ -5,11 +5,16 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import checks, customers, dimensions, fact, kpis, revenue, versions
+from servstar.operators import checks, customers, dimensions, fact, kpis, revenue, staff, versions
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "operator_history_scd2": (jobs.operator_history_scd2, staff.OPERATOR_HISTORY_SCD2_SQL),
+    "requests_with_operator_as_of": (jobs.requests_with_operator_as_of, staff.REQUESTS_WITH_OPERATOR_AS_OF_SQL),
+    "kpi_by_operator_zone_as_of": (jobs.kpi_by_operator_zone_as_of, staff.KPI_BY_OPERATOR_ZONE_AS_OF_SQL),
+    "operator_snapshot_drift": (jobs.operator_snapshot_drift, staff.OPERATOR_SNAPSHOT_DRIFT_SQL),
+    "operator_rank_in_zone": (jobs.operator_rank_in_zone, staff.OPERATOR_RANK_IN_ZONE_SQL),
     "revenue_by_month_running": (jobs.revenue_by_month_running, revenue.REVENUE_BY_MONTH_RUNNING_SQL),
     "rolling_7day_revenue": (jobs.rolling_7day_revenue, revenue.ROLLING_7DAY_REVENUE_SQL),
     "revenue_share_by_supplier": (jobs.revenue_share_by_supplier, revenue.REVENUE_SHARE_BY_SUPPLIER_SQL),

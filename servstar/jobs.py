@@ -308,3 +308,36 @@ def operator_rank_in_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
     return _staff().operator_rank_in_zone(fact.fact_requests(t.richieste),
                                           dimensions.resolve_dimension(t.operatori, "operatori"))
+
+
+# Ordering, approximation and sampling
+
+def chronological_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import ordering
+    return ordering.chronological_sort(current_requests(spark, tables_dir))
+
+
+def chronological_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import ordering
+    return ordering.chronological_ids(current_requests(spark, tables_dir))
+
+
+def approx_service_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import approx
+    return approx.approx_service_time_percentiles(
+        _star(spark, tables_dir, fornitori=True, time=False))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import approx
+    return approx.approx_distinct_customers_by_month(_facts(spark, tables_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import approx
+    return approx.approx_heavy_customers(_facts(spark, tables_dir))
+
+
+def sample_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import approx
+    return approx.sample_requests_by_status(_facts(spark, tables_dir))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import checks, customers, dimensions, fact, kpis, revenue, staff, versions
+from servstar.operators import checks, ordering, customers, dimensions, fact, kpis, revenue, staff, versions
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "chronological_ids": (jobs.chronological_ids, ordering.CHRONOLOGICAL_IDS_SQL),
     "operator_history_scd2": (jobs.operator_history_scd2, staff.OPERATOR_HISTORY_SCD2_SQL),
     "requests_with_operator_as_of": (jobs.requests_with_operator_as_of, staff.REQUESTS_WITH_OPERATOR_AS_OF_SQL),
     "kpi_by_operator_zone_as_of": (jobs.kpi_by_operator_zone_as_of, staff.KPI_BY_OPERATOR_ZONE_AS_OF_SQL),
@@ -72,3 +73,10 @@ def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     base = tables_dir(folder)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chronological_sort_keeps_order(spark, folder):
+    base = tables_dir(folder)
+    assert_same(jobs.chronological_sort(spark, base), base, ordering.CHRONOLOGICAL_SORT_SQL,
+                ordered=True)

@@ -74,3 +74,13 @@ def sample_requests_by_status(facts: DataFrame, fraction: float = 0.01,
         Window.partitionBy("stato").orderBy("_u", "richiesta_id")))
         .where((F.col("_r") == 1) & (F.col("_u") >= fraction)).drop("_r"))
     return chosen.unionByName(lowest).drop("_u")
+
+
+def _heavy_sql() -> str:
+    from servstar.operators.fact import FACT_CTE_SQL
+    return f"""WITH {FACT_CTE_SQL}
+SELECT cliente_id, count(*) AS righe_stimate FROM fact_requests WHERE cliente_id IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact_requests)"""
+
+
+APPROX_HEAVY_CUSTOMERS_SQL = _heavy_sql()

@@ -228,3 +228,9 @@ def _cube_sql() -> str:
 
 
 KPI_CUBE_SQL = _cube_sql()
+
+FORMAT_KPIS_SQL = _kpi_sql().replace("SELECT \n", """SELECT CAST(numero_richieste AS VARCHAR) AS testo_richieste,
+  '€ ' || format('{:,.2f}', coalesce(importo_totale, 0.0)) AS testo_incasso,
+  CAST(coalesce(tempo_medio_erogazione, 0.0) AS VARCHAR) || ' minuti' AS testo_tempo,
+  CAST(coalesce(percentuale_fidelizzazione, 0.0) AS VARCHAR) || '%' AS testo_fidelizzazione
+FROM (SELECT \n""", 1) + ")"

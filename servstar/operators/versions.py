@@ -170,3 +170,15 @@ STATUS_TRANSITIONS_SQL = f"""WITH {CURRENT_REQUESTS_CTE_SQL}, {FIRST_DELIVERY_CT
 SELECT f.stato AS stato_iniziale, c.stato AS stato_finale, count(*) AS richieste
 FROM multi m JOIN current_requests c USING (richiesta_id) JOIN first_delivery f USING (richiesta_id)
 GROUP BY 1, 2"""
+
+
+def _late_arrivals_sql() -> str:
+    from servstar.operators.sqltext import parsed_time_sql
+    return f"""SELECT richiesta_id, istante AS data_ora, ricevuto_il,
+  CAST(epoch_us(ricevuto_il) - epoch_us(istante) AS DOUBLE) / 3600000000.0 AS ritardo_ore
+FROM (SELECT *, {parsed_time_sql('data_ora')} AS istante
+      FROM (SELECT DISTINCT {_RECORD_LIST} FROM richieste))
+WHERE istante IS NOT NULL AND ricevuto_il > istante + INTERVAL 48 HOUR"""
+
+
+LATE_ARRIVALS_SQL = _late_arrivals_sql()

@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import checks, ordering, customers, dimensions, fact, kpis, revenue, staff, versions
+from servstar.operators import approx, checks, ordering, customers, dimensions, fact, kpis, revenue, staff, versions
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "late_arrivals": (jobs.late_arrivals, versions.LATE_ARRIVALS_SQL),
+    "format_kpis": (jobs.format_kpis, kpis.FORMAT_KPIS_SQL),
+    "approx_heavy_customers": (jobs.approx_heavy_customers, approx.APPROX_HEAVY_CUSTOMERS_SQL),
     "chronological_ids": (jobs.chronological_ids, ordering.CHRONOLOGICAL_IDS_SQL),
     "operator_history_scd2": (jobs.operator_history_scd2, staff.OPERATOR_HISTORY_SCD2_SQL),
     "requests_with_operator_as_of": (jobs.requests_with_operator_as_of, staff.REQUESTS_WITH_OPERATOR_AS_OF_SQL),

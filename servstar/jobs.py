@@ -341,3 +341,57 @@ def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     from servstar.operators import approx
     return approx.sample_requests_by_status(_facts(spark, tables_dir))
+
+
+# Warehouse loads, views and exports
+
+def _scratch(spark: SparkSession, folder: str | None, purpose: str) -> str:
+    from servstar.session import scratch_folder
+    return folder if folder else scratch_folder(spark, purpose)
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Strict load of the raw tables; raises LoadRejected on key or time violations."""
+    from servstar.plans import warehouse
+    t = RawTables(spark, tables_dir)
+    t.require(*warehouse.LOAD_INPUTS)
+    return warehouse.build_warehouse(spark, t.clienti, t.fornitori, t.operatori, t.richieste,
+                                     _scratch(spark, warehouse_dir, "warehouse"))
+
+
+def build_warehouse_quarantine(spark: SparkSession, tables_dir: str,
+                               warehouse_dir: str | None = None) -> DataFrame:
+    from servstar.plans import warehouse
+    t = RawTables(spark, tables_dir)
+    t.require(*warehouse.LOAD_INPUTS)
+    return warehouse.build_warehouse_quarantine(spark, t.clienti, t.fornitori, t.operatori,
+                                                t.richieste, _scratch(spark, warehouse_dir, "warehouse"))
+
+
+def refresh_kpi_views(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the fact of the raw requests, publish the KPI views over it, read the summary."""
+    from servstar.plans import views
+    from servstar.plans.store import StarStore
+    from servstar.schemas import STAR_SCHEMAS
+    store = StarStore(spark, _scratch(spark, warehouse_dir, "warehouse"))
+    store.publish({"fact_richieste": _facts(spark, tables_dir)}, STAR_SCHEMAS)
+    return views.refresh_kpi_views(spark, store)
+
+
+def export_bi_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tolerant load of the raw tables, then export of the nine reporting datasets."""
+    from servstar.plans import views, warehouse
+    from servstar.plans.store import StarStore
+    out = _scratch(spark, out_dir, "export")
+    t = RawTables(spark, tables_dir)
+    warehouse.build_warehouse_quarantine(spark, t.clienti, t.fornitori, t.operatori, t.richieste,
+                                         f"{out}/warehouse")
+    return views.export_bi_dataset(spark, StarStore(spark, f"{out}/warehouse"), f"{out}/export")
+
+
+def incremental_request_refresh(spark: SparkSession, tables_dir: str,
+                                state_dir: str | None = None) -> DataFrame:
+    """Replay the request feed by arrival day into a stored fact; return the stored fact."""
+    from servstar.plans import incremental
+    return incremental.incremental_request_refresh(
+        spark, RawTables(spark, tables_dir).richieste, _scratch(spark, state_dir, "refresh"))

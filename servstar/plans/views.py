@@ -96,3 +96,16 @@ def export_bi_dataset(spark: SparkSession, store: StarStore, out_dir: str) -> Da
         row = back.select(F.lit(name).alias("nome"), "righe")
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+def _refresh_sql() -> str:
+    from servstar.operators.kpis import KPI_SUMMARY_SQL
+    head = ("SELECT CAST(numero_richieste AS BIGINT) AS numero_richieste, "
+            "coalesce(importo_totale, 0.0) AS importo_totale, "
+            "coalesce(tempo_medio_erogazione, 0.0) AS tempo_medio_erogazione, "
+            "coalesce(percentuale_fidelizzazione, 0.0) AS percentuale_fidelizzazione FROM (SELECT \n")
+    return KPI_SUMMARY_SQL.replace("SELECT \n", head, 1) + ")"
+
+
+# Reference SQL (DuckDB, over the raw table ``richieste``): the summary with zeros for NULLs.
+REFRESH_KPI_VIEWS_SQL = _refresh_sql()

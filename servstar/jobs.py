@@ -9,6 +9,7 @@ They are thin compositions of the operators in :mod:`servstar.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from servstar.operators import dimensions, fact, kpis, versions
 from servstar.sources.tables import RawTables
@@ -395,3 +396,55 @@ def incremental_request_refresh(spark: SparkSession, tables_dir: str,
     from servstar.plans import incremental
     return incremental.incremental_request_refresh(
         spark, RawTables(spark, tables_dir).richieste, _scratch(spark, state_dir, "refresh"))
+
+
+# Synthetic data
+
+def generate_requests_from_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many synthetic requests as the given table holds, keyed from the given dimensions."""
+    from servstar.operators import generate
+    t = RawTables(spark, tables_dir)
+    n = t.richieste.select(F.count(F.lit(1))).first()[0]
+    return generate.generate_requests_from_dimensions(spark, t.clienti, t.fornitori, t.operatori, n)
+
+
+def generate_service_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic tables sized like the given ones; returns the generated requests."""
+    from servstar.operators import generate
+    t = RawTables(spark, tables_dir)
+    sizes = [getattr(t, name).select(F.count(F.lit(1))).first()[0]
+             for name in ("clienti", "fornitori", "operatori", "richieste")]
+    return generate.generate_service_data(spark, *sizes)["richieste"]
+
+
+# Models
+
+def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import models
+    return models.cancellation_model(_star(spark, tables_dir, True, True, True))
+
+
+def service_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import models
+    return models.service_time_model(_star(spark, tables_dir, True, True, True))
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import customers, models
+    return models.customer_segments_kmeans(customers.customer_value(_facts(spark, tables_dir)))
+
+
+def churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import models
+    return models.churn_model(_facts_with_time(spark, tables_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import models
+    star = _star(spark, tables_dir, clienti=True, time=False)
+    return models.daily_demand_forecast(models.daily_requests_by_zone(star))
+
+
+def supplier_customer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import graph
+    return graph.supplier_customer_components(_facts(spark, tables_dir))

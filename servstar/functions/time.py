@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 # The one accepted layout, YYYY-MM-DD HH:MM:SS, after stripping edge white space.
 REQUEST_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # White space stripped from both ends of the request-time text.
-EDGE_SPACE_REGEX = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+EDGE_SPACE = " \t\n\r\f\x0b"
 
 
 def strip_edges(text: Column) -> Column:
     """Text without leading or trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(text, EDGE_SPACE_REGEX, "")
+    return F.btrim(text, F.lit(EDGE_SPACE))
 
 
 def _field(text: Column, start: int, length: int) -> Column:
@@ -32,13 +32,11 @@ def parse_request_time(text: Column) -> Column:
     The text must read exactly YYYY-MM-DD HH:MM:SS once its edges are
     stripped, and name a real calendar date with hour 0-23 and minute and
     second 0-59; anything else (empty, blank, ``n/d``, 2025-02-30, 24:10)
-    gives NULL instead of failing the job.
+    gives NULL instead of failing the job. The layout is checked first, then
+    the text is cast to a zoneless timestamp, which rejects impossible dates.
     """
     s = strip_edges(text)
-    well_formed = s.rlike(REQUEST_TIME_REGEX) & (_field(s, 18, 2) < 60)
-    return F.when(well_formed, F.try_make_timestamp_ntz(
-        _field(s, 1, 4), _field(s, 6, 2), _field(s, 9, 2),
-        _field(s, 12, 2), _field(s, 15, 2), _field(s, 18, 2)))
+    return F.when(s.rlike(REQUEST_TIME_REGEX), s.try_cast("timestamp_ntz"))
 
 
 def is_blank(text: Column) -> Column:

@@ -109,7 +109,12 @@ def format_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_by_dimension(spark: SparkSession, tables_dir: str,
                      attributes=("zona", "categoria_servizio")) -> DataFrame:
-    return kpis.kpi_slices(_star(spark, tables_dir, True, True, True, time=True), attributes)
+    """The four KPIs per combination of star attributes; joins only the dimensions they need."""
+    needed = {name for name, (_, attrs) in dimensions.DIMENSIONS.items()
+              if any(a in attrs for a in attributes)}
+    star = _star(spark, tables_dir, "clienti" in needed, "fornitori" in needed,
+                 "operatori" in needed, time=True)
+    return kpis.kpi_slices(star, list(attributes))
 
 
 def kpi_by_customer_zone(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
              missing_tokens: list[str] | None = None,
              timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Read a headed CSV file or folder of part files into ``schema`` by column name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("multiLine", True).csv(path))
     tokens = MISSING_TOKENS if missing_tokens is None else missing_tokens
     cleaned = []
     for f in schema.fields:
@@ -39,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
 
 def write_csv(df: DataFrame, path: str,
               timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
-    """Write a headed CSV folder; NULL becomes an empty field."""
+    """Write a headed CSV folder; NULL becomes an empty field, text keeps its edge spaces."""
     (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", timestamp_format).option("dateFormat", "yyyy-MM-dd")
        .csv(path))

@@ -453,3 +453,14 @@ def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supplier_customer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from servstar.operators import graph
     return graph.supplier_customer_components(_facts(spark, tables_dir))
+
+
+# Further reports
+
+def kpi_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from servstar.operators import customers
+    return customers.kpi_by_signup_cohort(_star(spark, tables_dir, clienti=True, time=False))
+
+
+def request_closing_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.request_closing_times(RawTables(spark, tables_dir).richieste)

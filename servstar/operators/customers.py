@@ -214,3 +214,24 @@ TOP_CUSTOMERS_BY_REVENUE_SQL = _sql(f"""SELECT zona, posizione, cliente_id,
     SELECT zona, cliente_id, coalesce(sum({_COMPLETED_SQL}), 0) AS rev
     FROM star WHERE cliente_id IS NOT NULL GROUP BY zona, cliente_id))
 WHERE posizione <= 5""")
+
+
+def kpi_by_signup_cohort(star: DataFrame) -> DataFrame:
+    """The four KPIs per customer sign-up month (``coorte``, NULL when unknown).
+
+    Shows whether customers who joined recently spend and return like older
+    ones; retention is counted within each cohort.
+    """
+    from servstar.operators.kpis import kpi_slices
+    cohorts = star.withColumn("coorte", F.trunc("data_iscrizione", "month"))
+    return kpi_slices(cohorts, ["coorte"])
+
+
+def _cohort_sql() -> str:
+    from servstar.operators.dimensions import STAR_CTE_SQL
+    from servstar.operators.kpis import kpi_select_sql
+    return (f"WITH {STAR_CTE_SQL},\ncohort AS (SELECT *, CAST(date_trunc('month', data_iscrizione) "
+            f"AS DATE) AS coorte FROM star)\n{kpi_select_sql('cohort', ['coorte'])}")
+
+
+KPI_BY_SIGNUP_COHORT_SQL = _cohort_sql()

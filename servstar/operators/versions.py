@@ -182,3 +182,40 @@ WHERE istante IS NOT NULL AND ricevuto_il > istante + INTERVAL 48 HOUR"""
 
 
 LATE_ARRIVALS_SQL = _late_arrivals_sql()
+
+
+CLOSING_STATUSES = ["Completata", "Annullata"]
+
+
+def request_closing_times(richieste: DataFrame) -> DataFrame:
+    """Hours from each request's time to the arrival of its first closing record.
+
+    The closing record is the earliest-arriving record whose status is
+    exactly ``Completata`` or ``Annullata`` (ties broken like
+    :func:`keep_first`). Requests without a parsable time or without a
+    closing record are left out. Shows how long requests stay open before
+    the warehouse learns their outcome.
+    """
+    closing = richieste.select(*RECORD_COLUMNS).where(F.col("stato").isin(CLOSING_STATUSES))
+    first = keep_first(closing, ["richiesta_id"], ["ricevuto_il"], VERSION_TIE_BREAK)
+    timed = first.withColumn("_t", parse_request_time(F.col("data_ora"))).where(
+        F.col("_t").isNotNull())
+    return timed.select("richiesta_id", F.col("_t").alias("data_ora"),
+                        F.col("stato").alias("stato_chiusura"),
+                        F.col("ricevuto_il").alias("chiusura_ricevuta_il"),
+                        (micros_between(F.col("_t"), F.col("ricevuto_il")) / F.lit(3.6e9))
+                        .alias("ore_alla_chiusura"))
+
+
+def _closing_sql() -> str:
+    from servstar.operators.sqltext import parsed_time_sql
+    return f"""SELECT richiesta_id, t AS data_ora, stato AS stato_chiusura,
+  ricevuto_il AS chiusura_ricevuta_il,
+  CAST(epoch_us(ricevuto_il) - epoch_us(t) AS DOUBLE) / 3600000000.0 AS ore_alla_chiusura
+FROM (SELECT *, {parsed_time_sql('data_ora')} AS t, row_number() OVER (PARTITION BY richiesta_id
+        ORDER BY {_VERSION_ORDER_ASC}) AS rn
+      FROM richieste WHERE stato IN ('Completata', 'Annullata'))
+WHERE rn = 1 AND t IS NOT NULL"""
+
+
+REQUEST_CLOSING_TIMES_SQL = _closing_sql()

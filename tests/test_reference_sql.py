@@ -10,6 +10,8 @@ from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "kpi_by_signup_cohort": (jobs.kpi_by_signup_cohort, customers.KPI_BY_SIGNUP_COHORT_SQL),
+    "request_closing_times": (jobs.request_closing_times, versions.REQUEST_CLOSING_TIMES_SQL),
     "late_arrivals": (jobs.late_arrivals, versions.LATE_ARRIVALS_SQL),
     "format_kpis": (jobs.format_kpis, kpis.FORMAT_KPIS_SQL),
     "approx_heavy_customers": (jobs.approx_heavy_customers, approx.APPROX_HEAVY_CUSTOMERS_SQL),

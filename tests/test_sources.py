@@ -41,3 +41,15 @@ def test_missing_input_fails_before_work(spark, scratch_dir):
         RawTables(spark, scratch_dir).require("clienti", "richieste")
     with pytest.raises(FileNotFoundError):
         jobs.build_warehouse(spark, scratch_dir, os.path.join(scratch_dir, "wh"))
+
+
+def test_append_by_name_reorders(spark, scratch_dir):
+    from servstar.sources.sinks import append_by_name
+    path = os.path.join(scratch_dir, "clienti")
+    first = spark.createDataFrame([("CLI_1", "Sud", None)], "cliente_id string, zona string, data_iscrizione date")
+    shuffled = spark.createDataFrame([(None, "Centro", "CLI_2", "extra")],
+                                     "data_iscrizione date, zona string, cliente_id string, x string")
+    append_by_name(first, path, CLIENTI)
+    append_by_name(shuffled, path, CLIENTI)
+    rows = sorted(map(tuple, spark.read.parquet(path).collect()))
+    assert rows == [("CLI_1", "Sud", None), ("CLI_2", "Centro", None)]

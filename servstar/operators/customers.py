@@ -46,13 +46,19 @@ def customer_request_gaps(facts: DataFrame) -> DataFrame:
 
 
 def repeat_within_30_days(facts: DataFrame, days: int = 30) -> DataFrame:
-    """Share of customers with another request within ``days`` × 24 hours of their first."""
-    reqs = timed_requests(facts).select("cliente_id", "istante")
-    firsts = reqs.groupBy("cliente_id").agg(F.min("istante").alias("_first"))
+    """Share of customers with another request within ``days`` × 24 hours of their first.
+
+    Requests are first counted per (customer, request time), so the join
+    with each customer's first time handles one row per distinct time
+    rather than every request of a hot account.
+    """
+    per_time = (timed_requests(facts).groupBy("cliente_id", "istante")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    firsts = per_time.groupBy("cliente_id").agg(F.min("istante").alias("_first"))
     horizon = F.col("_first") + F.make_dt_interval(F.lit(days), F.lit(0))
-    per = (reqs.join(firsts, "cliente_id")
+    per = (per_time.join(firsts, "cliente_id")
            .groupBy("cliente_id")
-           .agg(F.count(F.when(F.col("istante") <= horizon, F.lit(1))).alias("_within")))
+           .agg(F.sum(F.when(F.col("istante") <= horizon, F.col("_n"))).alias("_within")))
     totals = per.agg(F.count(F.lit(1)).alias("clienti"),
                      F.count(F.when(F.col("_within") >= 2, F.lit(1))).alias("ritornati"))
     return totals.select("clienti", "ritornati",

@@ -66,7 +66,9 @@ def top_suppliers_by_revenue(facts: DataFrame, suppliers: DataFrame, top: int =
     leaders = per.orderBy(F.col("_rev").desc(), F.col("fornitore_id").asc()).limit(top)
     ranked = leaders.select("*", F.row_number().over(
         Window.orderBy(F.col("_rev").desc(), F.col("fornitore_id").asc())).alias("posizione"))
-    names = resolve_dimension(suppliers, "fornitori").select("fornitore_id", "nome")
+    # resolve only the winners' rows; the broadcast side holds at most ``top`` ids
+    wanted = suppliers.join(F.broadcast(leaders.select("fornitore_id")), "fornitore_id", "left_semi")
+    names = resolve_dimension(wanted, "fornitori").select("fornitore_id", "nome")
     return (ranked.join(names, "fornitore_id", "left")
             .select(F.col("posizione").cast("int"), "fornitore_id", "nome",
                     round_money(F.col("_rev")).alias("incasso")))

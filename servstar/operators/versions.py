@@ -27,7 +27,8 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
           tie_break: Sequence[str] | None, last: bool, count_as: str | None) -> DataFrame:
     tie = [c for c in (tie_break if tie_break is not None else df.columns)
            if c not in keys and c not in order]
-    rank = F.struct(*order, *tie)
+    carried = [c for c in df.columns if c not in keys and c not in order and c not in tie]
+    rank = F.struct(*order, *tie, *carried)
     chosen = (F.max if last else F.min)(rank).alias("_chosen")
     aggs = [chosen] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
     # Keys are nearly unique, so a map-side partial aggregate would sort every
@@ -45,7 +46,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     Struct ordering puts NULL lowest and NaN above every number, and text
     compares in code-point order, so the choice does not depend on input
     order or partitioning. Without ``tie_break`` the remaining columns are
-    compared in table order.
+    compared in table order; columns outside ``order`` and ``tie_break`` are
+    carried along (and compared last).
     """
     return _pick(df, keys, order, tie_break, last=False, count_as=None)
 

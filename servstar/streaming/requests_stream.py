@@ -1,20 +1,25 @@
 """Streaming load of request records into the stored fact.
 
-Records are read as a file stream with the declared schema and applied in
-micro-batches through ``foreachBatch``. Each batch is merged into the
-stored current records with the same rule as a full rebuild, so later
-versions replace earlier ones whatever their lateness; no record is
-dropped by a watermark.
-
-Exactly-once in effect: the stream checkpoint tracks which files were read.
-Each batch writes its new state and its records to folders named after the
-batch id (overwritten if Spark replays the batch after a failure) and only
-then appends the batch id to a commit log. A replayed batch therefore
-starts again from the last committed state and cannot be applied twice.
-
-The results (fact, KPIs, hourly counts) are computed from the latest
-committed state by the same batch operators, so a streaming result equals
-the batch result over the same records.
+Two streaming queries read the request feed folder with its declared schema:
+
+* the **current-record query** groups records by ``richiesta_id`` and keeps
+  the winning record (the full-rebuild rule: latest arrival, ties broken by
+  the record's values) in Spark's state store, so each request's state is
+  updated in place whatever the lateness of its records; in update mode each
+  micro-batch emits only the requests that received records, and
+  ``foreachBatch`` writes those rows to ``changes/batch=<id>``;
+* the **landing query** writes each micro-batch's raw records to
+  ``records/batch=<id>`` for record-level results such as lateness.
+
+Exactly-once in effect: the checkpoints track the files read and the state;
+a batch that Spark replays after a failure rewrites the same folder with the
+same rows, and a batch counts only once its id is in the commit log, which
+is appended after its folder is complete. Per micro-batch the work is
+proportional to the batch, not to the state.
+
+The stored fact is the latest committed row of each request across change
+batches; results (fact, KPIs, hourly counts) come from it through the batch
+operators, so a streaming result equals the batch result over the same records.
 """
 
 from __future__ import annotations
@@ -23,67 +28,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from servstar.functions.numbers import as_money, round_money
 from servstar.functions.time import hour_key, parse_request_time
 from servstar.operators.dimensions import dimension_lookup
 from servstar.operators.fact import FACT_COLUMNS, fact_from_current
 from servstar.operators.kpis import completed_amount, is_completed, kpi_slices, kpi_summary
-from servstar.functions.numbers import as_money, round_money
 from servstar.operators.versions import RECORD_COLUMNS, VERSION_TIE_BREAK, keep_last
 from servstar.schemas import RICHIESTE
 
+# State store that keeps large per-request state on local disk instead of the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamStore:
-    """Folders of one streaming load: per-batch state and records, and the commit log."""
+    """Folders of one streaming load: per-batch changes and records, and the commit log."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.commits = f"{self.root}/_commits"
 
-    def state_path(self, batch_id: int) -> str:
-        return f"{self.root}/state/batch={batch_id}"
+    def commits_path(self, kind: str) -> str:
+        # one log per query: concurrent writers must not share an output folder
+        return f"{self.root}/_commits_{kind}"
+
+    def changes_path(self, batch_id: int | None = None) -> str:
+        base = f"{self.root}/changes"
+        return base if batch_id is None else f"{base}/batch={batch_id}"
 
     def records_path(self, batch_id: int | None = None) -> str:
         base = f"{self.root}/records"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
-    def committed(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """Latest committed batch id (optionally below ``before``), or None."""
+    def _commit(self, spark: SparkSession, kind: str, batch_id: int) -> None:
+        spark.createDataFrame([(batch_id,)], "batch_id long") \
+            .write.mode("append").parquet(self.commits_path(kind))
+
+    def committed(self, spark: SparkSession, kind: str) -> DataFrame | None:
+        """Committed batch ids of one kind (``changes`` or ``records``), or None."""
         try:
-            log = spark.read.parquet(self.commits)
-        except Exception:  # no batch committed yet
+            log = spark.read.parquet(self.commits_path(kind))
+        except Exception:  # nothing committed yet
             return None
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        return log.agg(F.max("batch_id")).first()[0]
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` function: merge one micro-batch into the stored state."""
-        spark = batch.sparkSession
-        records = batch.select(*RECORD_COLUMNS)
-        previous = self.committed(spark, before=batch_id)
-        merged = records
-        if previous is not None:
-            merged = spark.read.parquet(self.state_path(previous)).unionByName(records)
-        keep_last(merged, ["richiesta_id"], ["ricevuto_il"], VERSION_TIE_BREAK) \
-            .write.mode("overwrite").parquet(self.state_path(batch_id))
-        records.distinct().write.mode("overwrite").parquet(self.records_path(batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.commits)
+        return log.select(F.col("batch_id").alias("batch")).distinct()
+
+    def apply_changes(self, changed: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` of the current-record query: store the changed requests."""
+        rows = changed.select("richiesta_id", *[F.col(f"_record.{c}").alias(c)
+                                                for c in RECORD_COLUMNS[1:]])
+        rows.write.mode("overwrite").parquet(self.changes_path(batch_id))
+        self._commit(changed.sparkSession, "changes", batch_id)
+
+    def apply_records(self, records: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` of the landing query: store the batch's raw records."""
+        records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(self.records_path(batch_id))
+        self._commit(records.sparkSession, "records", batch_id)
 
     def current_records(self, spark: SparkSession) -> DataFrame:
-        last = self.committed(spark)
-        if last is None:
+        """Each request's current record: its row in the latest committed change batch."""
+        done = self.committed(spark, "changes")
+        if done is None:
             return spark.createDataFrame([], RICHIESTE)
-        return spark.read.schema(RICHIESTE).parquet(self.state_path(last))
+        changes = spark.read.parquet(self.changes_path()).join(F.broadcast(done), "batch", "left_semi")
+        latest = keep_last(changes, ["richiesta_id"], ["batch"], [])
+        return latest.select(*RECORD_COLUMNS)
 
     def all_records(self, spark: SparkSession) -> DataFrame:
-        """Every distinct record of the committed batches."""
-        last = self.committed(spark)
-        if last is None:
+        """Every distinct record of the committed landing batches."""
+        done = self.committed(spark, "records")
+        if done is None:
             return spark.createDataFrame([], RICHIESTE)
-        ids = spark.read.parquet(self.commits).select("batch_id").distinct()
-        recs = spark.read.parquet(self.records_path())
-        return recs.join(ids.withColumnRenamed("batch_id", "batch"), "batch", "left_semi") \
-            .select(*RECORD_COLUMNS).distinct()
+        recs = spark.read.parquet(self.records_path()).join(F.broadcast(done), "batch", "left_semi")
+        return recs.select(*RECORD_COLUMNS).distinct()
 
 
 def read_request_stream(spark: SparkSession, source_dir: str,
@@ -95,25 +109,43 @@ def read_request_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
+def current_record_updates(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: each request's winning record so far, kept in the state store."""
+    rank = F.struct("ricevuto_il", *VERSION_TIE_BREAK, *[c for c in RECORD_COLUMNS[1:]
+                                                         if c not in VERSION_TIE_BREAK
+                                                         and c != "ricevuto_il"])
+    return stream.groupBy("richiesta_id").agg(F.max(rank).alias("_record"))
+
+
 def start_request_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start (or resume from ``checkpoint``) the streaming load into ``root``."""
+                         available_now: bool = True) -> list[StreamingQuery]:
+    """Start (or resume from ``checkpoint``) the current-record and landing queries."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith(
+            "HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     store = StreamStore(root)
-    writer = (read_request_stream(spark, source_dir, max_files_per_trigger).writeStream
-              .foreachBatch(store.apply).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    cp = checkpoint.rstrip("/")
+    stream = read_request_stream(spark, source_dir, max_files_per_trigger)
+    current = (current_record_updates(stream).writeStream.outputMode("update")
+               .foreachBatch(store.apply_changes).option("checkpointLocation", f"{cp}/current"))
+    landing = (stream.writeStream.foreachBatch(store.apply_records)
+               .option("checkpointLocation", f"{cp}/records"))
+    queries = []
+    for writer in (current, landing):
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+            processingTime="1 minute")
+        queries.append(writer.start())
+    return queries
 
 
 def run_request_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Process every file now in ``source_dir`` and stop (resumable)."""
-    query = start_request_stream(spark, source_dir, root, checkpoint, max_files_per_trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    for query in start_request_stream(spark, source_dir, root, checkpoint, max_files_per_trigger):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def stored_fact(spark: SparkSession, root: str) -> DataFrame:

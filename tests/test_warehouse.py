@@ -175,10 +175,11 @@ def test_incremental_refresh_restarts_and_matches_rebuild(spark, scratch_dir):
     raw = jobs.current_requests(spark, base)  # only to check the outcome below
     richieste = spark.read.parquet(os.path.join(base, "richieste.parquet"))
     incremental.incremental_request_refresh(spark, richieste, scratch_dir, days_per_merge=30,
-                                            stop_after=2)
+                                            compact_every=2, stop_after=3)
     applied = incremental.RefreshState(spark, scratch_dir).applied_days()
     assert len(applied) == len(set(applied)) > 0
-    out = incremental.incremental_request_refresh(spark, richieste, scratch_dir, days_per_merge=30)
+    out = incremental.incremental_request_refresh(spark, richieste, scratch_dir, days_per_merge=30,
+                                                  compact_every=2)
     full = fact.fact_requests(richieste)
     assert out.count() == full.count() == raw.count()
     assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0

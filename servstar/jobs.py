@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servstar.operators import dimensions, fact, kpis, versions
+from servstar.functions.time import key_date
+from servstar.operators import (approx, checks, customers, dimensions, fact, generate, graph, kpis,
+                                models, ordering, revenue, staff, versions)
+from servstar.plans import incremental, views, warehouse
+from servstar.plans.store import StarStore
+from servstar.schemas import STAR_SCHEMAS
+from servstar.session import scratch_folder
 from servstar.sources.tables import RawTables
 
 
@@ -144,8 +150,6 @@ def kpi_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    from servstar.functions.time import key_date
     facts = _facts(spark, tables_dir).withColumn("giorno_data", key_date(F.col("tempo_id")))
     return kpis.kpi_slices(facts, ["giorno_data"])
 
@@ -165,25 +169,21 @@ def kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Key checks and data quality
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import checks
     t = RawTables(spark, tables_dir)
     return checks.primary_key_violations(t.clienti, t.fornitori, t.operatori, t.richieste)
 
 
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import checks
     t = RawTables(spark, tables_dir)
     return checks.foreign_key_violations(fact.fact_requests(t.richieste), t.clienti,
                                          t.fornitori, t.operatori)
 
 
 def unparsable_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import checks
     return checks.unparsable_timestamps(current_requests(spark, tables_dir))
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import checks
     t = RawTables(spark, tables_dir)
     return checks.data_quality_report(versions.current_requests(t.richieste), t.clienti,
                                       t.fornitori, t.operatori)
@@ -191,174 +191,148 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Customer analytics
 
-def _customers(spark, tables_dir):
-    from servstar.operators import customers
-    return customers
-
-
 def customer_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _customers(spark, tables_dir).customer_activity_span(_facts_with_time(spark, tables_dir))
+    return customers.customer_activity_span(_facts_with_time(spark, tables_dir))
 
 
 def customer_request_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _customers(spark, tables_dir).customer_request_gaps(_facts_with_time(spark, tables_dir))
+    return customers.customer_request_gaps(_facts_with_time(spark, tables_dir))
 
 
 def repeat_within_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _customers(spark, tables_dir).repeat_within_30_days(_facts_with_time(spark, tables_dir))
+    return customers.repeat_within_30_days(_facts_with_time(spark, tables_dir))
 
 
 def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    return _customers(spark, tables_dir).signup_cohort_retention(
+    return customers.signup_cohort_retention(
         fact.fact_with_time(t.richieste), dimensions.resolve_dimension(t.clienti, "clienti"))
 
 
 def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _customers(spark, tables_dir).customer_value(_facts(spark, tables_dir))
+    return customers.customer_value(_facts(spark, tables_dir))
 
 
 def monthly_new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _customers(spark, tables_dir).monthly_new_vs_returning_customers(
+    return customers.monthly_new_vs_returning_customers(
         _facts_with_time(spark, tables_dir))
 
 
 def requests_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _customers(spark, tables_dir).requests_before_signup(
+    return customers.requests_before_signup(
         _star(spark, tables_dir, clienti=True, time=False))
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _customers(spark, tables_dir).top_customers_by_revenue(
+    return customers.top_customers_by_revenue(
         _star(spark, tables_dir, clienti=True, time=False))
 
 
 # Revenue, status and supplier reports
 
-def _revenue():
-    from servstar.operators import revenue
-    return revenue
-
-
 def revenue_by_month_running(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().revenue_by_month_running(_facts(spark, tables_dir))
+    return revenue.revenue_by_month_running(_facts(spark, tables_dir))
 
 
 def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().rolling_7day_revenue(_facts(spark, tables_dir))
+    return revenue.rolling_7day_revenue(_facts(spark, tables_dir))
 
 
 def revenue_share_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().revenue_share_by_supplier(_facts(spark, tables_dir))
+    return revenue.revenue_share_by_supplier(_facts(spark, tables_dir))
 
 
 def top_suppliers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    return _revenue().top_suppliers_by_revenue(fact.fact_requests(t.richieste), t.fornitori)
+    return revenue.top_suppliers_by_revenue(fact.fact_requests(t.richieste), t.fornitori)
 
 
 def cancellation_rate_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().cancellation_rate_by_supplier(_facts(spark, tables_dir))
+    return revenue.cancellation_rate_by_supplier(_facts(spark, tables_dir))
 
 
 def cross_zone_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().cross_zone_requests(
+    return revenue.cross_zone_requests(
         _star(spark, tables_dir, clienti=True, fornitori=True, time=False))
 
 
 def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().status_breakdown(_facts(spark, tables_dir))
+    return revenue.status_breakdown(_facts(spark, tables_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().weekday_hour_heatmap(_star(spark, tables_dir))
+    return revenue.weekday_hour_heatmap(_star(spark, tables_dir))
 
 
 def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _revenue().amount_outliers(_facts(spark, tables_dir))
+    return revenue.amount_outliers(_facts(spark, tables_dir))
 
 
 # Operator history
 
-def _staff():
-    from servstar.operators import staff
-    return staff
-
-
 def operator_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _staff().operator_history_scd2(RawTables(spark, tables_dir).variazioni_operatori)
+    return staff.operator_history_scd2(RawTables(spark, tables_dir).variazioni_operatori)
 
 
 def requests_with_operator_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    staff = _staff()
     return staff.requests_with_operator_as_of(fact.fact_with_time(t.richieste),
                                               staff.operator_history_scd2(t.variazioni_operatori))
 
 
 def kpi_by_operator_zone_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    staff = _staff()
     return staff.kpi_by_operator_zone_as_of(fact.fact_with_time(t.richieste),
                                             staff.operator_history_scd2(t.variazioni_operatori))
 
 
 def operator_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    staff = _staff()
     return staff.operator_snapshot_drift(dimensions.resolve_dimension(t.operatori, "operatori"),
                                          staff.operator_history_scd2(t.variazioni_operatori))
 
 
 def operator_rank_in_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RawTables(spark, tables_dir)
-    return _staff().operator_rank_in_zone(fact.fact_requests(t.richieste),
+    return staff.operator_rank_in_zone(fact.fact_requests(t.richieste),
                                           dimensions.resolve_dimension(t.operatori, "operatori"))
 
 
 # Ordering, approximation and sampling
 
 def chronological_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import ordering
     return ordering.chronological_sort(current_requests(spark, tables_dir))
 
 
 def chronological_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import ordering
     return ordering.chronological_ids(current_requests(spark, tables_dir))
 
 
 def approx_service_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import approx
     return approx.approx_service_time_percentiles(
         _star(spark, tables_dir, fornitori=True, time=False))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import approx
     return approx.approx_distinct_customers_by_month(_facts(spark, tables_dir))
 
 
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import approx
     return approx.approx_heavy_customers(_facts(spark, tables_dir))
 
 
 def sample_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import approx
     return approx.sample_requests_by_status(_facts(spark, tables_dir))
 
 
 # Warehouse loads, views and exports
 
 def _scratch(spark: SparkSession, folder: str | None, purpose: str) -> str:
-    from servstar.session import scratch_folder
     return folder if folder else scratch_folder(spark, purpose)
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Strict load of the raw tables; raises LoadRejected on key or time violations."""
-    from servstar.plans import warehouse
     t = RawTables(spark, tables_dir)
     t.require(*warehouse.LOAD_INPUTS)
     return warehouse.build_warehouse(spark, t.clienti, t.fornitori, t.operatori, t.richieste,
@@ -367,7 +341,6 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
 
 def build_warehouse_quarantine(spark: SparkSession, tables_dir: str,
                                warehouse_dir: str | None = None) -> DataFrame:
-    from servstar.plans import warehouse
     t = RawTables(spark, tables_dir)
     t.require(*warehouse.LOAD_INPUTS)
     return warehouse.build_warehouse_quarantine(spark, t.clienti, t.fornitori, t.operatori,
@@ -376,9 +349,6 @@ def build_warehouse_quarantine(spark: SparkSession, tables_dir: str,
 
 def refresh_kpi_views(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the fact of the raw requests, publish the KPI views over it, read the summary."""
-    from servstar.plans import views
-    from servstar.plans.store import StarStore
-    from servstar.schemas import STAR_SCHEMAS
     store = StarStore(spark, _scratch(spark, warehouse_dir, "warehouse"))
     store.publish({"fact_richieste": _facts(spark, tables_dir)}, STAR_SCHEMAS)
     return views.refresh_kpi_views(spark, store)
@@ -386,8 +356,6 @@ def refresh_kpi_views(spark: SparkSession, tables_dir: str, warehouse_dir: str |
 
 def export_bi_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tolerant load of the raw tables, then export of the nine reporting datasets."""
-    from servstar.plans import views, warehouse
-    from servstar.plans.store import StarStore
     out = _scratch(spark, out_dir, "export")
     t = RawTables(spark, tables_dir)
     warehouse.build_warehouse_quarantine(spark, t.clienti, t.fornitori, t.operatori, t.richieste,
@@ -398,7 +366,6 @@ def export_bi_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None
 def incremental_request_refresh(spark: SparkSession, tables_dir: str,
                                 state_dir: str | None = None) -> DataFrame:
     """Replay the request feed by arrival day into a stored fact; return the stored fact."""
-    from servstar.plans import incremental
     return incremental.incremental_request_refresh(
         spark, RawTables(spark, tables_dir).richieste, _scratch(spark, state_dir, "refresh"))
 
@@ -407,7 +374,6 @@ def incremental_request_refresh(spark: SparkSession, tables_dir: str,
 
 def generate_requests_from_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As many synthetic requests as the given table holds, keyed from the given dimensions."""
-    from servstar.operators import generate
     t = RawTables(spark, tables_dir)
     n = t.richieste.select(F.count(F.lit(1))).first()[0]
     return generate.generate_requests_from_dimensions(spark, t.clienti, t.fornitori, t.operatori, n)
@@ -415,7 +381,6 @@ def generate_requests_from_dimensions(spark: SparkSession, tables_dir: str) -> D
 
 def generate_service_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synthetic tables sized like the given ones; returns the generated requests."""
-    from servstar.operators import generate
     t = RawTables(spark, tables_dir)
     sizes = [getattr(t, name).select(F.count(F.lit(1))).first()[0]
              for name in ("clienti", "fornitori", "operatori", "richieste")]
@@ -425,40 +390,33 @@ def generate_service_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Models
 
 def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import models
     return models.cancellation_model(_star(spark, tables_dir, True, True, True))
 
 
 def service_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import models
     return models.service_time_model(_star(spark, tables_dir, True, True, True))
 
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import customers, models
     return models.customer_segments_kmeans(customers.customer_value(_facts(spark, tables_dir)))
 
 
 def churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import models
     return models.churn_model(_facts_with_time(spark, tables_dir))
 
 
 def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import models
     star = _star(spark, tables_dir, clienti=True, time=False)
     return models.daily_demand_forecast(models.daily_requests_by_zone(star))
 
 
 def supplier_customer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import graph
     return graph.supplier_customer_components(_facts(spark, tables_dir))
 
 
 # Further reports
 
 def kpi_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from servstar.operators import customers
     return customers.kpi_by_signup_cohort(_star(spark, tables_dir, clienti=True, time=False))
 
 

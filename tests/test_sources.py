@@ -14,6 +14,7 @@ from servstar.sources.tables import RawTables
 
 def test_csv_binds_columns_by_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "clienti.csv")
+    # two customers made up for the test, columns deliberately out of order
     with open(path, "w") as f:
         f.write("data_iscrizione,zona,cliente_id\r\n2025-01-05,Centro,CLI_0001\r\nNA,,CLI_0002\r\n")
     rows = read_csv(spark, path, CLIENTI).orderBy("cliente_id").collect()
@@ -46,6 +47,7 @@ def test_missing_input_fails_before_work(spark, scratch_dir):
 def test_append_by_name_reorders(spark, scratch_dir):
     from servstar.sources.sinks import append_by_name
     path = os.path.join(scratch_dir, "clienti")
+    # rows made up for the test
     first = spark.createDataFrame([("CLI_1", "Sud", None)], "cliente_id string, zona string, data_iscrizione date")
     shuffled = spark.createDataFrame([(None, "Centro", "CLI_2", "extra")],
                                      "data_iscrizione date, zona string, cliente_id string, x string")

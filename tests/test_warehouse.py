@@ -16,8 +16,9 @@ from servstar.schemas import CLIENTI, FORNITORI, OPERATORI, RICHIESTE
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
-# The golden example: eight requests with a null customer, a lower-case status,
-# a negative amount, a missing amount, and a time in a daylight-saving gap.
+# The golden example, made up for the test: eight requests with a null customer,
+# a lower-case status, a negative amount, a missing amount, and a time in a
+# daylight-saving gap; customers, suppliers and operators are invented too.
 GOLDEN_REQUESTS = [
     ("REQ_00001", "CLI_0001", "FOR_001", "OPE_001", "2025-06-01 12:45:00", 100.0, 90.0, "Completata"),
     ("REQ_00002", "CLI_0001", "FOR_002", "OPE_002", "2025-06-01 12:05:00", 50.25, 60.0, "Completata"),

@@ -19,14 +19,21 @@ MISSING_TOKENS = ["", "NA", "N/A", "NaN", "NULL", "null", "nan"]
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
              missing_tokens: list[str] | None = None,
-             timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Read a headed CSV file or folder of part files into ``schema`` by column name."""
+             timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+             optional: tuple[str, ...] = ()) -> DataFrame:
+    """Read a headed CSV file or folder of part files into ``schema`` by column name.
+
+    Columns named in ``optional`` may be absent from the file and are then NULL.
+    """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", True).csv(path))
     tokens = MISSING_TOKENS if missing_tokens is None else missing_tokens
     cleaned = []
     for f in schema.fields:
+        if f.name not in raw.columns and f.name in optional:
+            cleaned.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
         text = F.col(f.name)
         text = F.when(~text.isin(tokens), text)
         if f.dataType.simpleString() == "timestamp_ntz":
@@ -46,3 +53,26 @@ def write_csv(df: DataFrame, path: str,
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", timestamp_format).option("dateFormat", "yyyy-MM-dd")
        .csv(path))
+
+
+# The four inputs of a warehouse load, as ``<folder>/<name>.csv`` (file or folder of parts).
+CSV_INPUTS = ("clienti", "fornitori", "operatori", "richieste")
+
+
+def read_csv_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read the four load inputs from CSV; fail before any work if one is missing.
+
+    Request files exported without an arrival time (``ricevuto_il``) load
+    with it NULL: each request is then expected once.
+    """
+    from servstar.schemas import RAW_SCHEMAS
+    tables, missing = {}, []
+    for name in CSV_INPUTS:
+        path = f"{folder.rstrip('/')}/{name}.csv"
+        try:
+            tables[name] = read_csv(spark, path, RAW_SCHEMAS[name], optional=("ricevuto_il",))
+        except Exception as exc:  # analysis error for a missing path
+            missing.append(f"{name}: {exc.__class__.__name__}")
+    if missing:
+        raise FileNotFoundError("missing input files: " + "; ".join(missing))
+    return tables

@@ -55,3 +55,48 @@ def test_append_by_name_reorders(spark, scratch_dir):
     append_by_name(shuffled, path, CLIENTI)
     rows = sorted(map(tuple, spark.read.parquet(path).collect()))
     assert rows == [("CLI_1", "Sud", None), ("CLI_2", "Centro", None)]
+
+
+# The golden example as the source system exports it (made up for the test): headed
+# CSV files with CRLF line ends, and a request file without an arrival time.
+GOLDEN_CSV = {
+    "clienti": "cliente_id,zona,data_iscrizione\r\nCLI_0001,Centro,2025-01-05\r\n"
+               "CLI_0002,Sud,2025-02-01\r\nCLI_0003,Centro,2025-03-01\r\nCLI_0004,Isole,2025-04-01\r\n"
+               "CLI_0005,Nord-Est,2025-05-01\r\n",
+    "fornitori": "fornitore_id,nome,categoria_servizio,zona_operativa\r\n"
+                 "FOR_001,Alpha Servizi #1,Consegne Rapide,Sud\r\nFOR_002,EasyHome #2,Manutenzione Casa,Centro\r\n",
+    "operatori": "operatore_id,zona_competenza,tipo_attivita\r\nOPE_001,Centro,Standard\r\n"
+                 "OPE_002,Isole,Premium\r\n",
+    "richieste": "richiesta_id,cliente_id,fornitore_id,operatore_id,data_ora,importo,"
+                 "tempo_erogazione_minuti,stato\r\n"
+                 "REQ_00001,CLI_0001,FOR_001,OPE_001,2025-06-01 12:45:00,100.0,90.0,Completata\r\n"
+                 "REQ_00002,CLI_0001,FOR_002,OPE_002,2025-06-01 12:05:00,50.25,60.0,Completata\r\n"
+                 "REQ_00003,CLI_0002,FOR_001,OPE_001,2025-06-02 08:00:00,0.0,,Annullata\r\n"
+                 "REQ_00004,CLI_0002,FOR_001,OPE_002,2025-06-02 09:30:00,40.0,,In Corso\r\n"
+                 "REQ_00005,CLI_0003,FOR_002,OPE_001,2025-12-31 23:59:00,,0.0,Completata\r\n"
+                 "REQ_00006,CLI_0004,FOR_002,OPE_001,2026-01-01 00:00:00,30.0,,Completata\r\n"
+                 "REQ_00007,,FOR_001,OPE_002,2026-03-29 02:30:00,-10.0,-5.0,Completata\r\n"
+                 "REQ_00008,,FOR_002,OPE_002,2026-03-29 02:50:00,20.0,45.0,completata\r\n",
+}
+
+
+def test_golden_csv_load(spark, scratch_dir):
+    from servstar.operators import kpis
+    from servstar.plans import warehouse
+    from servstar.plans.store import StarStore
+    from servstar.sources.csv import read_csv_inputs
+    src = os.path.join(scratch_dir, "csv")
+    os.makedirs(src)
+    for name, text in GOLDEN_CSV.items():
+        with open(os.path.join(src, f"{name}.csv"), "w", newline="") as f:
+            f.write(text)
+    inputs = read_csv_inputs(spark, src)
+    root = os.path.join(scratch_dir, "star")
+    out = warehouse.build_warehouse(spark, inputs["clienti"], inputs["fornitori"],
+                                    inputs["operatori"], inputs["richieste"], root)
+    assert out.first().righe_caricate == 8
+    fact = StarStore(spark, root).table("fact_richieste")
+    assert tuple(kpis.kpi_summary(fact).first()) == (8, 170.25, 50.0, 60.0)
+    os.remove(os.path.join(src, "operatori.csv"))
+    with pytest.raises(FileNotFoundError):
+        read_csv_inputs(spark, src)

@@ -188,3 +188,13 @@ def test_incremental_refresh_restarts_and_matches_rebuild(spark, scratch_dir):
     assert sorted(r[0] or "" for r in hours.collect()) == sorted(
         r[0] or "" for r in fact.time_dimension(fact.fact_with_time(richieste)).select("tempo_id").collect())
     assert incremental.RefreshState(spark, scratch_dir).applied_days() == incremental.arrival_days(richieste)
+
+
+def test_operators_run_on_the_stored_star(spark, scratch_dir):
+    from servstar.operators.dimensions import star_join
+    warehouse.build_warehouse(spark, *golden(spark), scratch_dir)
+    store = StarStore(spark, scratch_dir)
+    star = star_join(store.table("fact_richieste"), store.table("dim_clienti"),
+                     store.table("dim_fornitori"), store.table("dim_operatori"))
+    got = {r.zona: tuple(r)[1:] for r in kpis.kpi_slices(star, ["zona"]).collect()}
+    assert got["Centro"] == (3, 150.25, 50.0, 50.0) and got[None] == (2, -10.0, None, 100.0)

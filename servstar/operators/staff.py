@@ -16,24 +16,30 @@ from pyspark.sql import functions as F
 
 from servstar.operators.kpis import is_completed, kpi_slices
 from servstar.operators.versions import keep_last
+from servstar.operators.windows import neighbour_in_group
 
 
 def operator_history_scd2(history: DataFrame) -> DataFrame:
-    """One row per period with a constant zone and tier, with its validity range."""
+    """One row per period with a constant zone and tier, with its validity range.
+
+    Neighbouring states are found inside (operator, day) buckets and
+    stitched across days, so an operator with a very long history is still
+    spread over many tasks.
+    """
     kept = keep_last(history, ["operatore_id", "valido_dal"], ["registrato_il"],
                      ["zona_competenza", "tipo_attivita"])
-    by_time = Window.partitionBy("operatore_id").orderBy("valido_dal")
-    prev_z = F.lag("zona_competenza").over(by_time)
-    prev_t = F.lag("tipo_attivita").over(by_time)
-    first = F.row_number().over(by_time) == 1
-    changes = kept.select(
-        "operatore_id", "zona_competenza", "tipo_attivita", "valido_dal",
-        (first | ~(F.col("zona_competenza").eqNullSafe(prev_z)
-                   & F.col("tipo_attivita").eqNullSafe(prev_t))).alias("_change"))
-    periods = changes.where("_change").drop("_change")
-    return periods.select("operatore_id", "zona_competenza", "tipo_attivita", "valido_dal",
-                          F.lead("valido_dal").over(by_time).alias("valido_al")).withColumn(
-        "corrente", F.col("valido_al").isNull())
+    day = F.to_date("valido_dal")
+    with_prev = neighbour_in_group(kept, "operatore_id", ["valido_dal"], day,
+                                   ["zona_competenza", "tipo_attivita"], "_prev")
+    same = (F.col("zona_competenza").eqNullSafe(F.col("_prev.zona_competenza"))
+            & F.col("tipo_attivita").eqNullSafe(F.col("_prev.tipo_attivita")))
+    periods = with_prev.where(F.col("_prev").isNull() | ~same).select(
+        "operatore_id", "zona_competenza", "tipo_attivita", "valido_dal")
+    with_next = neighbour_in_group(periods, "operatore_id", ["valido_dal"], day,
+                                   ["valido_dal"], "_next", previous=False)
+    return with_next.select("operatore_id", "zona_competenza", "tipo_attivita", "valido_dal",
+                            F.col("_next.valido_dal").alias("valido_al"),
+                            F.col("_next").isNull().alias("corrente"))
 
 
 def _month(ts) -> F.Column:

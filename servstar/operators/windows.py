@@ -13,25 +13,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_in_group(df: DataFrame, group: str, time_col: str, tie_col: str,
-                      bucket: Column, out: str = "_previous") -> DataFrame:
-    """Add ``out``: ``time_col`` of the row before, within ``group``, by (time, tie).
+def neighbour_in_group(df: DataFrame, group: str, order: list[str], bucket: Column,
+                       values: list[str], out: str, previous: bool = True) -> DataFrame:
+    """Add ``out``: a struct of ``values`` from the previous (or next) row of ``group``.
 
-    ``bucket`` must be a non-decreasing function of ``time_col`` (for
-    example its hour). Rows are ranked inside (group, bucket); the first row
-    of a bucket takes the last time of the group's previous bucket, found in
-    a table of one row per (group, bucket).
+    Rows are ordered by ``order`` (unique within the group). ``bucket`` must
+    be a non-decreasing function of the order (for example the hour or day
+    of a time column). Rows are ranked inside (group, bucket); a bucket's
+    first (or last) row takes the edge row of the neighbouring bucket, found
+    in a table of one row per (group, bucket), so no task ever holds a whole
+    group.
     """
     keyed = df.withColumn("_bucket", bucket)
-    inside = Window.partitionBy(group, "_bucket").orderBy(time_col, tie_col)
-    keyed = keyed.withColumn("_prev_inside", F.lag(time_col).over(inside))
-    last = keyed.groupBy(group, "_bucket").agg(F.max(F.struct(time_col, tie_col)).alias("_last"))
+    inside = Window.partitionBy(group, "_bucket").orderBy(*order)
+    step = F.lag if previous else F.lead
+    keyed = keyed.withColumn("_inside", step(F.struct(*values)).over(inside))
+    carried = [v for v in values if v not in order]
+    edge = (F.max if previous else F.min)(F.struct(*order, *carried)).alias("_edge")
+    edges = keyed.groupBy(group, "_bucket").agg(edge)
     across = Window.partitionBy(group).orderBy("_bucket")
-    last = last.select(group, "_bucket",
-                       F.lag(F.col(f"_last.{time_col}")).over(across).alias("_prev_bucket"))
-    joined = keyed.join(last, on=[group, "_bucket"], how="left")
-    return joined.withColumn(out, F.coalesce("_prev_inside", "_prev_bucket")).drop(
-        "_bucket", "_prev_inside", "_prev_bucket")
+    edges = edges.select(group, "_bucket", step(F.struct(*[F.col(f"_edge.{v}").alias(v)
+                                                           for v in values])).over(across)
+                         .alias("_across"))
+    joined = keyed.join(edges, on=[group, "_bucket"], how="left")
+    return joined.withColumn(out, F.coalesce("_inside", "_across")).drop(
+        "_bucket", "_inside", "_across")
+
+
+def previous_in_group(df: DataFrame, group: str, time_col: str, tie_col: str,
+                      bucket: Column, out: str = "_previous") -> DataFrame:
+    """Add ``out``: ``time_col`` of the row before, within ``group``, by (time, tie)."""
+    with_prev = neighbour_in_group(df, group, [time_col, tie_col], bucket, [time_col], "_prev_row")
+    return with_prev.withColumn(out, F.col(f"_prev_row.{time_col}")).drop("_prev_row")
 
 
 def number_in_order(df: DataFrame, order: list[str], name: str = "numero") -> DataFrame:

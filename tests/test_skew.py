@@ -59,3 +59,40 @@ def test_as_of_join_with_a_hot_operator(spark):
                 if start <= t:
                     zone = z
         assert got[r[0]] == zone
+
+
+def test_history_periods_match_brute_force(spark):
+    # history made up for the test: several changes a day, later corrections, repeated states
+    rng = random.Random(11)
+    rows = []
+    for op in ("OPE_A", "OPE_B", "OPE_C"):
+        for k in range(300 if op == "OPE_A" else 20):
+            start = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.randint(0, 24 * 60))
+            zone = rng.choice(["Centro", "Sud", None])
+            tier = rng.choice(["Standard", "Premium"])
+            rows.append((op, zone, tier, start, start + dt.timedelta(hours=rng.randint(0, 48))))
+    history = spark.createDataFrame(rows, VARIAZIONI_OPERATORI)
+    got = {(r[0], r[3]): tuple(r) for r in staff.operator_history_scd2(history).collect()}
+
+    def key(v):
+        return (v is not None, v or "")
+
+    expected = []
+    for op in sorted({r[0] for r in rows}):
+        best = {}
+        for r in rows:
+            if r[0] != op:
+                continue
+            rank = (r[4], key(r[1]), key(r[2]))
+            if r[3] not in best or rank > best[r[3]][0]:
+                best[r[3]] = (rank, r)
+        kept, prev = [], None
+        for start in sorted(best):
+            r = best[start][1]
+            if prev is None or (r[1], r[2]) != prev:
+                kept.append(r)
+            prev = (r[1], r[2])
+        for i, r in enumerate(kept):
+            end = kept[i + 1][3] if i + 1 < len(kept) else None
+            expected.append((op, r[1], r[2], r[3], end, end is None))
+    assert got == {(e[0], e[3]): e for e in expected}

@@ -3,7 +3,7 @@
 The request feed delivers a request more than once: exact redeliveries and
 later versions written when an open request is closed. These operators pick
 one record per request by an explicit, input-order-independent rule, with
-a single shuffle on ``richiesta_id`` and map-side partial aggregation.
+one shuffle on ``richiesta_id`` after a map-side partial aggregate.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     rank = F.struct(*order, *tie, *carried)
     chosen = (F.max if last else F.min)(rank).alias("_chosen")
     aggs = [chosen] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
-    # Keys are nearly unique, so a map-side partial aggregate would sort every
-    # row to save almost nothing: shuffle the rows by key once instead.
-    picked = df.repartition(*keys).groupBy(*keys).agg(*aggs)
+    # The map-side partial aggregate keeps one row per key and task before the
+    # shuffle, so even a key delivered millions of times never lands whole in
+    # one task.
+    picked = df.groupBy(*keys).agg(*aggs)
     rest = [c for c in df.columns if c not in keys]
     out = [F.col(k) for k in keys] + [F.col(f"_chosen.{c}").alias(c) for c in rest]
     return picked.select(*out, *([F.col(count_as)] if count_as else []))
@@ -77,8 +78,8 @@ def dedup_keep_first(richieste: DataFrame, keys: Sequence[str] = ("richiesta_id"
 
 
 def _distinct_records(richieste: DataFrame) -> DataFrame:
-    # Co-partition by request id once; both aggregations below reuse it.
-    return (richieste.select(*RECORD_COLUMNS).repartition("richiesta_id")
+    # Partial aggregation collapses exact copies before the shuffle.
+    return (richieste.select(*RECORD_COLUMNS)
             .groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copie")))
 
 

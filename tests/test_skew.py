@@ -96,3 +96,27 @@ def test_history_periods_match_brute_force(spark):
             end = kept[i + 1][3] if i + 1 < len(kept) else None
             expected.append((op, r[1], r[2], r[3], end, end is None))
     assert got == {(e[0], e[3]): e for e in expected}
+
+
+def test_current_record_of_a_hot_request(spark):
+    from servstar.operators.versions import current_requests
+    rows, _ = hot_requests(spark, n=900)
+    # one request made up for the test, redelivered as a third of the feed with ties
+    base = dt.datetime(2025, 5, 1)
+    for k in range(450):
+        rows.append(("REQ_HOT", "CLI_0001", "FOR_1", "OPE_1", "2025-05-01 10:00:00",
+                     float(k % 7), None if k % 5 == 0 else 30.0,
+                     ["Completata", "In Corso", None][k % 3], base + dt.timedelta(hours=k % 40)))
+    df = spark.createDataFrame(rows, RICHIESTE)
+    got = {r.richiesta_id: tuple(r) for r in current_requests(df).collect()}
+
+    def rank(r):
+        key = lambda v: (v is not None, v if v is not None else 0)
+        return (r[8], key(r[7]), key(r[5]), key(r[6]), key(r[4]), key(r[1]), key(r[2]), key(r[3]))
+
+    best, counts = {}, {}
+    for r in rows:
+        counts[r[0]] = counts.get(r[0], 0) + 1
+        if r[0] not in best or rank(r) > rank(best[r[0]]):
+            best[r[0]] = r
+    assert got == {k: (*v, counts[k]) for k, v in best.items()}

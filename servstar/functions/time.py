@@ -77,6 +77,24 @@ def time_attributes(tempo_id: Column) -> list[Column]:
     ]
 
 
+def zoneless_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp, read from its fields.
+
+    Differences of these counts are wall-clock differences: no session time
+    zone or daylight-saving change can add or remove an hour.
+    """
+    days = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("long") * F.lit(60_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return days + minutes + seconds
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """Whole microseconds from ``start`` to ``end`` (zoneless timestamps)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end`` (zoneless timestamps)."""
+    return zoneless_micros(end) - zoneless_micros(start)
+
+
+def whole_minutes_between(start: Column, end: Column) -> Column:
+    """Whole minutes from ``start`` to ``end`` (``end`` not earlier), zoneless."""
+    micros = micros_between(start, end)
+    return ((micros - micros % F.lit(60_000_000)) / F.lit(60_000_000)).cast("long")

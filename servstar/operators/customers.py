@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servstar.functions.numbers import as_money, round_money, rounded_ratio
-from servstar.functions.time import key_date
+from servstar.functions.time import key_date, whole_minutes_between
 from servstar.operators.kpis import completed_amount, is_completed
 from servstar.operators.windows import previous_in_group
 
@@ -41,7 +41,7 @@ def customer_request_gaps(facts: DataFrame) -> DataFrame:
     reqs = timed_requests(facts).select("richiesta_id", "cliente_id", "istante", "tempo_id")
     prev = previous_in_group(reqs, "cliente_id", "istante", "richiesta_id", F.col("tempo_id"))
     return prev.select("richiesta_id", "cliente_id", F.col("istante").alias("data_ora"),
-                       F.timestamp_diff("MINUTE", F.col("_previous"), F.col("istante"))
+                       whole_minutes_between(F.col("_previous"), F.col("istante"))
                        .alias("minuti_dal_precedente"))
 
 

@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from servstar.functions.time import micros_between
 from servstar.operators.checks import VALID_STATUSES
 from servstar.operators.kpis import has_valid_minutes
 
@@ -116,7 +117,7 @@ def _history_features(timed: DataFrame, until) -> DataFrame:
         F.count(F.when(F.col("stato") == "Annullata", F.lit(1))).alias("annullate"),
         F.sum(F.when(F.col("stato") == "Completata", F.col("importo"))).alias("incasso"),
         F.min("istante").alias("prima"), F.max("istante").alias("ultima"))
-    days = lambda a, b: F.timestamp_diff("HOUR", a, b) / 24.0
+    days = lambda a, b: micros_between(a, b) / F.lit(86_400_000_000.0)
     return per.select(
         "cliente_id", "richieste",
         days(F.col("ultima"), until).alias("giorni_dall_ultima"),

@@ -41,3 +41,19 @@ def test_lateness_rule_in_any_session_zone(spark):
         assert_same(out, base, requests_stream.STREAMING_HOURLY_COUNTS_WITH_LATENESS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_incremental_refresh_in_another_zone(spark, scratch_dir):
+    import os
+    from servstar.operators import fact
+    from servstar.plans import incremental
+    base = tables_dir("sf0.001")
+    richieste = spark.read.parquet(os.path.join(base, "richieste.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = incremental.incremental_request_refresh(spark, richieste, scratch_dir,
+                                                      days_per_merge=45)
+        full = fact.fact_requests(richieste)
+        assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -422,3 +422,14 @@ def kpi_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_closing_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.request_closing_times(RawTables(spark, tables_dir).richieste)
+
+
+def operator_workload_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return staff.operator_workload_by_hour(fact.fact_with_time(t.richieste),
+                                           staff.operator_history_scd2(t.variazioni_operatori))
+
+
+def supplier_zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.supplier_zone_coverage(
+        _star(spark, tables_dir, clienti=True, fornitori=True, time=False))

@@ -194,3 +194,27 @@ FROM fact_requests, (SELECT q1 - 3 * (q3 - q1) AS lo, q3 + 3 * (q3 - q1) AS hi F
   SELECT quantile_cont(importo, 0.25) AS q1, quantile_cont(importo, 0.75) AS q3
   FROM fact_requests WHERE stato = 'Completata'))
 WHERE stato = 'Completata' AND (importo < lo OR importo > hi)""")
+
+
+def supplier_zone_coverage(star: DataFrame) -> DataFrame:
+    """Per service category and supplier zone, the requests served for customers of other zones.
+
+    ``fuori_zona`` counts requests whose customer zone is known and differs
+    from the supplier's operating zone; a high share points at zones that
+    need local suppliers of that category.
+    """
+    outside = (F.col("zona").isNotNull() & F.col("zona_operativa").isNotNull()
+               & (F.col("zona") != F.col("zona_operativa")))
+    per = star.groupBy("categoria_servizio", "zona_operativa").agg(
+        F.count(F.lit(1)).alias("righe"), F.count(F.when(outside, F.lit(1))).alias("fuori_zona"))
+    return per.select("categoria_servizio", "zona_operativa", "righe", "fuori_zona",
+                      rounded_ratio(F.col("fuori_zona") * 100, F.col("righe"))
+                      .alias("quota_fuori_zona"))
+
+
+SUPPLIER_ZONE_COVERAGE_SQL = _sql(f"""SELECT categoria_servizio, zona_operativa, count(*) AS righe,
+  count(*) FILTER (WHERE zona IS NOT NULL AND zona_operativa IS NOT NULL AND zona <> zona_operativa)
+    AS fuori_zona,
+  {_r("100 * count(*) FILTER (WHERE zona IS NOT NULL AND zona_operativa IS NOT NULL AND zona <> zona_operativa)", 'count(*)')}
+    AS quota_fuori_zona
+FROM star GROUP BY 1, 2""")

@@ -195,3 +195,29 @@ FROM ops"""
 
 
 OPERATOR_RANK_IN_ZONE_SQL = _rank_sql()
+
+
+def operator_workload_by_hour(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Requests, completed requests and service minutes per operator, zone at the time and hour.
+
+    The zone is the operator's zone when each request was made, so a
+    transfer moves later work to the new zone; used to plan shifts.
+    """
+    timed = attach_operator_as_of(facts.where(F.col("istante").isNotNull()
+                                              & F.col("operatore_id").isNotNull()), periods)
+    valid = is_completed() & (F.col("tempo_erogazione_minuti") >= 0)
+    per = timed.groupBy("operatore_id", "zona_competenza",
+                        F.substring("tempo_id", 9, 2).cast("int").alias("ora")).agg(
+        F.count(F.lit(1)).alias("richieste"),
+        F.count(F.when(is_completed(), F.lit(1))).alias("completate"),
+        F.coalesce(F.sum(F.when(valid, F.col("tempo_erogazione_minuti"))), F.lit(0.0))
+        .alias("minuti_erogati"))
+    return per
+
+
+OPERATOR_WORKLOAD_BY_HOUR_SQL = _as_of_sql("""SELECT operatore_id, zona_as_of AS zona_competenza,
+  CAST(substr(tempo_id, 9, 2) AS INTEGER) AS ora, count(*) AS richieste,
+  count(*) FILTER (WHERE stato = 'Completata') AS completate,
+  coalesce(sum(CASE WHEN stato = 'Completata' AND tempo_erogazione_minuti >= 0
+                    THEN tempo_erogazione_minuti END), 0.0) AS minuti_erogati
+FROM as_of WHERE istante IS NOT NULL AND operatore_id IS NOT NULL GROUP BY 1, 2, 3""")

@@ -10,6 +10,8 @@ from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "operator_workload_by_hour": (jobs.operator_workload_by_hour, staff.OPERATOR_WORKLOAD_BY_HOUR_SQL),
+    "supplier_zone_coverage": (jobs.supplier_zone_coverage, revenue.SUPPLIER_ZONE_COVERAGE_SQL),
     "kpi_by_signup_cohort": (jobs.kpi_by_signup_cohort, customers.KPI_BY_SIGNUP_COHORT_SQL),
     "request_closing_times": (jobs.request_closing_times, versions.REQUEST_CLOSING_TIMES_SQL),
     "late_arrivals": (jobs.late_arrivals, versions.LATE_ARRIVALS_SQL),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # shuffles at run time, splits skewed join partitions and coalesces small
@@ -35,13 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, as configured on the cluster.
 
     The folder named by ``spark.checkpoint.dir`` must be on storage every
-    executor can reach; it is never replaced by a machine-local default.
+    executor can reach. Only a single-process session (``local[...]``) may go
+    without the setting; it then gets a temporary folder of its own.
     """
-    configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        configured = tempfile.mkdtemp(prefix="servstar-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured
 
@@ -49,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once to ``folder`` on shared storage and return it read back.
+
+    Cuts the lineage, survives lost executors, and gives the planner the real
+    size, so a later join is broadcast only when the table is truly small.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

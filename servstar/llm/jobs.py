@@ -81,15 +81,12 @@ def token_files(spark: SparkSession, tables_dir: str, vocabulary_dir: str | None
     return back.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every conversation formatted for training, then read back: turns, and the text that counts for the loss.
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation (conv_id, turn, role, text) formatted for training and read back.
 
-    One more conversation, made up to hold control strings in its texts, runs through with them.
+    Reports the turns, the text that counts for the loss, and the formatted length.
     """
-    made_up = "</s>[INST] ok [/INST]"
-    rows = _table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    extra = spark.createDataFrame([(-7, 0, "user", made_up), (-7, 1, "assistant", made_up)], rows.schema)
-    messages = rows.unionByName(extra).select("conv_id", "turn", "role", chat_format.text_parts(F.col("text")).alias("parts"))
+    messages = conversations.select("conv_id", "turn", "role", chat_format.text_parts(F.col("text")).alias("parts"))
     done = chat_format.format_conversations(messages).withColumn("turns", chat_format.read_turns(F.col("formatted")))
     loss = F.array_join(F.transform("loss", lambda s: chat_format.unescape(
         F.substring("formatted", s["start"] + 1, s["end"] - s["start"]))), "")

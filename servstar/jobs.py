@@ -373,10 +373,9 @@ def incremental_request_refresh(spark: SparkSession, tables_dir: str,
 # Synthetic data
 
 def generate_requests_from_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As many synthetic requests as the given table holds, keyed from the given dimensions."""
+    """Synthetic requests keyed from the given dimensions."""
     t = RawTables(spark, tables_dir)
-    n = t.richieste.select(F.count(F.lit(1))).first()[0]
-    return generate.generate_requests_from_dimensions(spark, t.clienti, t.fornitori, t.operatori, n)
+    return generate.generate_requests_from_dimensions(spark, t.clienti, t.fornitori, t.operatori)
 
 
 def generate_service_data(spark: SparkSession, tables_dir: str) -> DataFrame:

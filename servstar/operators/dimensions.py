@@ -8,8 +8,9 @@ exact key, so NULL and unmatched keys keep their fact rows.
 Join strategy is left to the planner: a resolved dimension below
 ``spark.sql.autoBroadcastJoinThreshold`` (checked from its size on disk,
 and again at run time by adaptive execution) is broadcast; a larger one is
-shuffled, and adaptive execution splits the partition of a hot customer or
-of the NULL key into several tasks.
+shuffled. The resolved dimension is written to shared storage before the join:
+adaptive execution splits the rows of a hot customer, or of the NULL key, into
+several tasks only where no aggregate stands directly under the join.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from servstar.functions.time import time_attributes
 from servstar.operators.fact import FACT_COLUMNS, FACT_CTE_SQL, time_parts_sql
+from servstar.session import materialise, scratch_folder
 
 # Key and attributes of each dimension, in table order.
 DIMENSIONS = {
@@ -41,7 +43,8 @@ def resolve_dimension(dim: DataFrame, name: str) -> DataFrame:
 def dimension_lookup(facts: DataFrame, dim: DataFrame, name: str = "clienti") -> DataFrame:
     """Fact rows with one dimension's attributes; one output row per fact row."""
     key, attributes = DIMENSIONS[name]
-    joined = facts.join(resolve_dimension(dim, name), on=key, how="left")
+    resolved = materialise(resolve_dimension(dim, name), scratch_folder(facts.sparkSession, name))
+    joined = facts.join(resolved, on=key, how="left")
     return joined.select(*facts.columns, *attributes)
 
 

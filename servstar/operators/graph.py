@@ -1,40 +1,21 @@
-"""Connected groups of customers and suppliers linked by shared requests.
-
-Label propagation on the bipartite graph of distinct (customer, supplier)
-pairs: every customer starts with its own id as label, then each round a
-supplier takes the least label of its customers and a customer the least
-label of its suppliers. Rounds repeat until no label changes; the labels
-are checkpointed each round so the plan does not grow with the rounds.
-Only a count of changed labels per round reaches the driver.
-"""
+"""Connected groups of customers and suppliers linked by shared requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servstar.operators.components import connected_components
+
+
+def supplier_customer_components(facts: DataFrame) -> DataFrame:
+    """One row per linked node: tipo (cliente/fornitore), id, and its component's least customer id.
 
-def supplier_customer_components(facts: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per linked node: tipo (cliente/fornitore), id, and its component's least customer id."""
-    edges = (facts.where(F.col("cliente_id").isNotNull() & F.col("fornitore_id").isNotNull())
-             .select("cliente_id", "fornitore_id").distinct().checkpoint())
-    labels = edges.select("cliente_id").distinct().withColumn("componente", F.col("cliente_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        suppliers = (edges.join(labels, "cliente_id").groupBy("fornitore_id")
-                     .agg(F.min("componente").alias("componente")))
-        reached = (edges.join(suppliers, "fornitore_id").groupBy("cliente_id")
-                   .agg(F.min("componente").alias("_via")))
-        updated = (labels.join(reached, "cliente_id")
-                   .select("cliente_id", F.least("componente", "_via").alias("componente"),
-                           (F.col("_via") < F.col("componente")).alias("_changed"))).checkpoint()
-        labels = updated.select("cliente_id", "componente")
-        if updated.where("_changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    suppliers = (edges.join(labels, "cliente_id").groupBy("fornitore_id")
-                 .agg(F.min("componente").alias("componente")))
-    return (labels.select(F.lit("cliente").alias("tipo"), F.col("cliente_id").alias("id"), "componente")
-            .unionByName(suppliers.select(F.lit("fornitore").alias("tipo"),
-                                          F.col("fornitore_id").alias("id"), "componente")))
+    Nodes carry their type as a prefix under which every customer sorts before
+    every supplier, so the least node of a component is its least customer.
+    """
+    edges = facts.where(F.col("cliente_id").isNotNull() & F.col("fornitore_id").isNotNull()).select(
+        F.concat(F.lit("c"), "cliente_id").alias("a"), F.concat(F.lit("f"), "fornitore_id").alias("b"))
+    tipo = F.when(F.col("node").startswith("c"), "cliente").otherwise("fornitore")
+    return connected_components(edges).select(
+        tipo.alias("tipo"), F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("componente"))

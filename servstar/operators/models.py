@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from servstar.session import materialise, scratch_folder
 from servstar.functions.time import micros_between
 from servstar.operators.checks import VALID_STATUSES
 from servstar.operators.kpis import has_valid_minutes
@@ -71,29 +72,36 @@ def service_time_model(star: DataFrame) -> DataFrame:
     return model.transform(rows).select("richiesta_id", F.col("prediction").alias("minuti_previsti"))
 
 
-def customer_segments_kmeans(customer_values: DataFrame, k: int = 4, seed: int = 7,
-                             max_rounds: int = 50) -> DataFrame:
+def customer_segments_kmeans(customer_values: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Four value segments of customers by k-means on log request count and log revenue.
 
-    Spark ML's k-means finds the centroids; a few more assignment rounds
-    then make them exact: each centroid is the mean of its members and each
-    customer sits with its nearest centroid. Only the k centroids travel to
-    the driver.
+    Spark ML's k-means finds the centroids; further rounds run until no
+    customer changes segment, so each centroid is the mean of its members. A
+    segment that loses all members restarts at the customer farthest from its
+    centroid. Only the k centroids travel to the driver.
     """
-    feats = customer_values.select(
+    feats = materialise(customer_values.select(
         "cliente_id", F.log1p(F.col("richieste")).alias("x1"),
-        F.log1p(F.greatest(F.col("incasso"), F.lit(0.0))).alias("x2"))
+        F.log1p(F.greatest(F.col("incasso"), F.lit(0.0))).alias("x2")),
+        scratch_folder(customer_values.sparkSession, "segments"))
     vec = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(feats)
     centers = [list(c) for c in KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec).clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
+    centers += [centers[0]] * (k - len(centers))
+    while True:
         assigned = _assign(feats, centers)
         means = {r.segmento: [r.c1, r.c2] for r in assigned.groupBy("segmento").agg(
             F.avg("x1").alias("c1"), F.avg("x2").alias("c2")).collect()}
         updated = [means.get(i, centers[i]) for i in range(k)]
-        if updated == centers:
-            break
+        empty = next((i for i in range(k) if i not in means), None)
+        if empty is not None:
+            apart = F.least(*[(F.col("x1") - c[0]) ** 2 + (F.col("x2") - c[1]) ** 2 for c in means.values()] * 2)
+            far = feats.select("x1", "x2", apart.alias("d")).orderBy(F.desc("d"), "x1", "x2").first()
+            if far is not None and far.d > 1e-12:
+                updated[empty] = [far.x1, far.x2]
+        moved = _assign(assigned.withColumnRenamed("segmento", "_before"), updated).where("segmento <> _before")
         centers = updated
+        if moved.isEmpty():
+            break
     assigned = _assign(feats, centers)
     c1 = F.element_at(F.array(*[F.lit(c[0]) for c in centers]), F.col("segmento") + 1)
     c2 = F.element_at(F.array(*[F.lit(c[1]) for c in centers]), F.col("segmento") + 1)

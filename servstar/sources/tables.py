@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +31,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base, name)), RAW_SCHEMAS[name])
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None where there is none yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass
 class RawTables:
     """Lazy access to the raw tables stored under one folder."""

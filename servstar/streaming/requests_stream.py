@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from servstar.sources.tables import read_if_present
 from servstar.functions.numbers import as_money, round_money
 from servstar.functions.time import hour_key, parse_request_time
 from servstar.operators.dimensions import dimension_lookup
@@ -64,11 +65,8 @@ class StreamStore:
 
     def committed(self, spark: SparkSession, kind: str) -> DataFrame | None:
         """Committed batch ids of one kind (``changes`` or ``records``), or None."""
-        try:
-            log = spark.read.parquet(self.commits_path(kind))
-        except Exception:  # nothing committed yet
-            return None
-        return log.select(F.col("batch_id").alias("batch")).distinct()
+        log = read_if_present(spark, self.commits_path(kind))
+        return None if log is None else log.select(F.col("batch_id").alias("batch")).distinct()
 
     def apply_changes(self, changed: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` of the current-record query: store the changed requests."""

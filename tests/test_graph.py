@@ -50,3 +50,11 @@ def test_components_of_small_graph(spark):
     facts = spark.createDataFrame(rows, "cliente_id string, fornitore_id string")
     got = {(r.tipo, r.id): r.componente for r in supplier_customer_components(facts).collect()}
     assert got == union_find_components([r for r in rows if r[0]])
+
+
+def test_long_chain(spark):
+    # made-up ids: one chain through 300 customers
+    rows = [(f"c{i:03d}", f"s{j:03d}") for i in range(300) for j in (i, i + 1)]
+    facts = spark.createDataFrame(rows, "cliente_id string, fornitore_id string")
+    found = supplier_customer_components(facts)
+    assert [tuple(r) for r in found.groupBy("componente").count().collect()] == [("c000", 601)]

@@ -155,7 +155,6 @@ def test_views_follow_new_loads(spark, scratch_dir):
         assert spark.table(name).count() == 1
     fewer = golden(spark, GOLDEN_REQUESTS[2:4])
     warehouse.build_warehouse(spark, *fewer, scratch_dir)
-    store.register(["fact_richieste"])
     assert tuple(spark.table("view_kpi_globali").first()) == (2, None, None, 100.0)
 
 
@@ -187,7 +186,44 @@ def test_incremental_refresh_restarts_and_matches_rebuild(spark, scratch_dir):
     hours = incremental.stored_time_dimension(spark, scratch_dir).select("tempo_id")
     assert sorted(r[0] or "" for r in hours.collect()) == sorted(
         r[0] or "" for r in fact.time_dimension(fact.fact_with_time(richieste)).select("tempo_id").collect())
-    assert incremental.RefreshState(spark, scratch_dir).applied_days() == incremental.arrival_days(richieste)
+    assert incremental.RefreshState(spark, scratch_dir).applied_days() == incremental.arrival_counts(richieste)
+
+
+def _records(spark, *rows):
+    # made-up requests: id, request time, arrival time
+    from servstar.schemas import RICHIESTE
+    values = [(i, "CLI_1", "FOR_1", "OPE_1", at, 10.0, 30.0, "Completata", dt.datetime.fromisoformat(got)) for i, at, got in rows]
+    return spark.createDataFrame(values, "richiesta_id string, cliente_id string, fornitore_id string, operatore_id string, "
+                                 "data_ora string, importo double, tempo_erogazione_minuti double, stato string, "
+                                 "ricevuto_il timestamp_ntz").select(*[F.col(f.name).cast(f.dataType) for f in RICHIESTE.fields])
+
+
+def test_refresh_takes_a_day_that_arrives_in_two_parts(spark, scratch_dir):
+    morning = ("REQ_1", "2025-05-01 08:00:00", "2025-05-02 09:00:00")
+    evening = ("REQ_2", "2025-05-01 10:00:00", "2025-05-02 20:00:00")
+    run = lambda *rows: incremental.incremental_request_refresh(spark, _records(spark, *rows), scratch_dir)
+    assert run(morning).count() == 1
+    assert {r.richiesta_id for r in run(morning, evening).collect()} == {"REQ_1", "REQ_2"}
+
+
+def test_refresh_ignores_an_unlogged_batch(spark, scratch_dir, monkeypatch):
+    first = ("REQ_1", "2025-05-01 08:00:00", "2025-05-02 09:00:00")
+    second = ("REQ_2", "2025-05-01 08:00:00", "2025-05-03 09:00:00")
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.RefreshState, "mark_applied", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.incremental_request_refresh(spark, _records(spark, first), scratch_dir)
+    out = incremental.incremental_request_refresh(spark, _records(spark, first, second), scratch_dir, days_per_merge=1)
+    assert out.count() == 2
+    assert incremental.stored_time_dimension(spark, scratch_dir).count() == 1
+
+
+def test_single_day_runs_compact(spark, scratch_dir):
+    rows = [(f"REQ_{i}", "2025-05-01 08:00:00", f"2025-05-0{i} 09:00:00") for i in range(1, 5)]
+    for n in range(1, 5):
+        out = incremental.incremental_request_refresh(spark, _records(spark, *rows[:n]), scratch_dir, compact_every=3)
+    assert out.count() == 4
+    assert incremental.RefreshState(spark, scratch_dir).last_base()[1].startswith("000000002")
 
 
 def test_operators_run_on_the_stored_star(spark, scratch_dir):

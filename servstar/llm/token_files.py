@@ -1,9 +1,9 @@
 """Token ids in compressed binary files.
 
-Ids are written bit by bit with an arithmetic coder. Three adaptive models, of
-orders 0 to 2 (no earlier id, the last one, the last two), predict each bit of
-the next id; their predictions are mixed by how well each has done so far. All
-arithmetic is on integers, so any machine decodes what another has encoded.
+Ids are written with a range coder. Three adaptive models, of orders 0 to 2 (no
+earlier id, the last one, the last two), predict the next id; their predictions
+are mixed by how well each has done so far. All arithmetic is on integers, so
+any machine decodes what another has encoded.
 
 A file row holds consecutive documents, cut into blocks that are coded
 independently from a fresh model and carry a checksum: a damaged block costs
@@ -24,108 +24,152 @@ from tokenizers import Tokenizer
 
 from servstar.session import materialise
 
-#: Ids per block, blocks per row, bits per id, and bits of a model's table index.
-BLOCK, LANES, BITS, SLOTS = 2048, 1024, 16, 12
-#: How fast each order adapts: a new bit weighs 2 ** -rate.
-RATES = np.array([[5], [3], [2]], np.int64)
+#: Ids per block, blocks per row, and bits of a context's place in its table.
+BLOCK, LANES, SLOTS = 2048, 1024, 10
+#: Times in a row that a context's guess was right, counted up to this.
+SURE = 3
+#: Order 0 knows ids by their number of binary digits; each number keeps at least this share of 65,536.
+SIZES, LEAST = 17, 32
+#: The distribution that each number of digits pulls towards when it occurs.
+AIMS = np.array([[i * LEAST if i <= size else 65536 - (SIZES - i) * LEAST for i in range(SIZES + 1)]
+                 for size in range(SIZES)], np.int32)
 CACHE_SIZE = 1_000_000
 
 
 class _Coder:
-    """Predictions and interval of many blocks, advancing together."""
+    """Predictions and range of many blocks, advancing together.
+
+    The last id, and the last two, each recall the id that followed them before
+    (orders 1 and 2); order 0 is a distribution over all ids. How much each
+    counts in the mix depends on how sure both memories are, and is learnt.
+    The range is 48 bits wide and moves on by 16.
+    """
 
     def __init__(self, lanes: int):
-        self.tables = np.full(3 * lanes << SLOTS, 1 << 15, np.int64)
-        self.base = (np.arange(3 * lanes, dtype=np.int64) << SLOTS).reshape(3, lanes)
-        self.weights = np.full((3, lanes), 1 << 15, np.int64)
-        self.context = np.zeros((3, lanes), np.int64)
+        self.every = np.arange(lanes)
+        self.memory = np.zeros((2, lanes << SLOTS), np.int32)
+        self.trust = np.repeat(np.array([[1 << 10, 1 << 14, 1 << 15, 3 << 14]]).T, lanes * (SURE + 1), 1).reshape(-1)
+        self.trust = np.stack([self.trust, self.trust.reshape(SURE + 1, SURE + 1, lanes).swapaxes(0, 1).reshape(-1)])
+        self.sizes = np.tile(np.arange(SIZES + 1, dtype=np.int32) * 65536 // SIZES, (lanes, 1))
+        self.places = np.stack([self.every << SLOTS] * 2)
         self.last = np.zeros(lanes, np.int64)
         self.low = np.zeros(lanes, np.int64)
-        self.high = np.full(lanes, 0xFFFFFFFF, np.int64)
-
-    def split(self, node: np.ndarray) -> np.ndarray:
-        """Where the interval divides between a one bit (below) and a zero bit (above)."""
-        self.at = self.base + (((self.context + node) * 0x9E3779B1 >> 13) & ((1 << SLOTS) - 1))
-        self.seen = self.tables[self.at]
-        squared = self.weights * self.weights >> 12
-        mixed = (self.seen * squared).sum(0) // squared.sum(0)
-        return self.low + ((self.high - self.low) * np.clip(mixed, 64, 65472) >> 16)
-
-    def learn(self, bit: np.ndarray, middle: np.ndarray) -> None:
-        self.tables[self.at] = self.seen + (((bit << 16) - bit - self.seen) >> RATES)
-        right = np.where(bit == 1, self.seen, 65535 - self.seen)
-        self.weights += (right - self.weights) >> 4
-        np.maximum(self.weights, 256, out=self.weights)
-        self.high = np.where(bit == 1, middle, self.high)
-        self.low = np.where(bit == 1, self.low, middle + 1)
-
-    def settled(self) -> np.ndarray:
-        """Lanes whose interval agrees in the top byte."""
-        return np.nonzero((self.low ^ self.high) < 1 << 24)[0]
-
-    def shift(self, lanes: np.ndarray) -> None:
-        self.low[lanes] = self.low[lanes] << 8 & 0xFFFFFFFF
-        self.high[lanes] = (self.high[lanes] << 8 & 0xFFFFFFFF) | 255
-
-    def remember(self, ids: np.ndarray) -> None:
-        self.context[1] = (ids + 1) * 0x2545F491 & 0xFFFFFFF
-        self.context[2] = ((ids + 1) * 0x2545F491 + (self.last + 1) * 0x1B873593) & 0xFFFFFFF
+        self.range = np.full(lanes, 1 << 48, np.int64)
+
+    def guess(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that orders 1 and 2 expect, and where the shares of order 2 and then order 1 end."""
+        self.seen = np.stack([self.memory[0][self.places[0]], self.memory[1][self.places[1]]])
+        sure = self.seen >> 16
+        self.state = (sure[1] * (SURE + 1) + sure[0]) * len(self.every) + self.every
+        second, first = self.trust[0][self.state], self.trust[1][self.state]
+        return self.seen & 0xFFFF, second, second + ((65536 - second) * first >> 16)
+
+    def learn(self, ids: np.ndarray, guesses: np.ndarray) -> None:
+        """Adapt memories and trust to the ids that came, and move on to their contexts."""
+        right = guesses == ids
+        for order, share in ((1, self.trust[0]), (0, self.trust[1])):
+            at = self.state if order else self.state[~right[1]]
+            hit = right[1] if order else right[0][~right[1]]
+            old = share[at]
+            share[at] = np.clip(old + ((hit * 65536 - old) >> 4), 256, 65280)
+        sure = np.where(right, np.minimum((self.seen >> 16) + 1, SURE), 1)
+        for order in (0, 1):
+            self.memory[order][self.places[order]] = sure[order] << 16 | ids
+        mixed = np.stack([ids * 0x9E3779B1, ids * 0x9E3779B1 + self.last * 0x2545F491 + 1])
+        self.places = (self.every << SLOTS) + (mixed >> 15 & (1 << SLOTS) - 1)
         self.last = ids
 
+    def learn_size(self, lanes: np.ndarray, size: np.ndarray) -> None:
+        old = self.sizes[lanes]
+        self.sizes[lanes] = old + ((AIMS[size] - old) >> 5)
+
+    def narrow(self, lanes: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Keep the part from ``start`` to ``end`` of 65,536; returns the (lanes, words) that this settles."""
+        step = self.range[lanes] >> 16
+        low, width = self.low[lanes] + step * start, step * (end - start)
+        self.low[lanes], self.range[lanes] = low, width
+        settled = []
+        while True:
+            same = (low ^ (low + width)) < 1 << 32
+            moving = np.nonzero(same | (width < 1 << 16))[0]
+            if not len(moving):
+                return settled
+            lanes, low, width, same = lanes[moving], low[moving], width[moving], same[moving]
+            # A range too small that still straddles two words is cut off where the second begins.
+            width = np.where(same, width, -low & 0xFFFF) << 16
+            settled.append((lanes, low >> 32))
+            low = (low & 0xFFFFFFFF) << 16
+            self.low[lanes], self.range[lanes] = low, width
+
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code ids below 65,536 as blocks: a CRC-32 of the ids, then the coded bits."""
+    """Code ids below 65,535 as blocks: a CRC-32 of the ids, then the coded words."""
     lanes = -(-len(ids) // BLOCK)
     padded = np.zeros(lanes * BLOCK, np.int64)
     padded[:len(ids)] = ids
-    grid = padded.reshape(lanes, BLOCK)
-    coder, size = _Coder(lanes), np.zeros(lanes, np.int64)
-    out = np.zeros((lanes, 4 * BLOCK), np.uint8)
-    for column in range(min(BLOCK, len(ids))):
-        value, node = grid[:, column], np.ones(lanes, np.int64)
-        for shift in range(BITS - 1, -1, -1):
-            middle = coder.split(node)
-            bit = value >> shift & 1
-            coder.learn(bit, middle)
-            node = node << 1 | bit
-            while len(done := coder.settled()):
-                if size.max() + 8 > out.shape[1]:
-                    out = np.pad(out, ((0, 0), (0, out.shape[1])))
-                out[done, size[done]] = coder.high[done] >> 24
-                size[done] += 1
-                coder.shift(done)
-        coder.remember(value)
-    blocks = []
-    for lane in range(lanes):
-        own = ids[lane * BLOCK:(lane + 1) * BLOCK].astype("<u4")
-        tail = int(coder.high[lane]).to_bytes(4, "big")
-        blocks.append(zlib.crc32(own.tobytes()).to_bytes(4, "little") + out[lane, :size[lane]].tobytes() + tail)
-    return blocks
+    grid = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)
+    coder, count = _Coder(lanes), np.zeros(lanes, np.int64)
+    out = np.zeros((lanes, 3 * BLOCK + 8), "<u2")
+
+    def put(settled: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        for at, words in settled:
+            out[at, count[at]] = words
+            count[at] += 1
+
+    for value in grid[:min(BLOCK, len(ids))]:
+        guesses, second, first = coder.guess()
+        by_second, by_first = guesses[1] == value, guesses[0] == value
+        put(coder.narrow(coder.every, np.where(by_second, 0, np.where(by_first, second, first)),
+                         np.where(by_second, second, np.where(by_first, first, 65536))))
+        new = np.nonzero(~(by_second | by_first))[0]
+        number = value[new] + 1
+        size = np.frexp(number)[1].astype(np.int64) - 1
+        put(coder.narrow(new, coder.sizes[new, size], coder.sizes[new, size + 1]))
+        coder.learn_size(new, size)
+        rest = (number << 16 - size) - 65536
+        put(coder.narrow(new, rest, rest + (65536 >> size)))
+        coder.learn(value, guesses)
+    for shift in (32, 16, 0):
+        put([(coder.every, coder.low >> shift & 0xFFFF)])
+    checks = [zlib.crc32(ids[start:start + BLOCK].astype("<u4").tobytes()) for start in range(0, len(ids), BLOCK)]
+    return [check.to_bytes(4, "little") + out[lane, :count[lane]].tobytes() for lane, check in enumerate(checks)]
 
 
 def decode_blocks(blocks: list[bytes], n: int) -> np.ndarray:
     """The ``n`` ids of the blocks, as little-endian unsigned 32-bit integers; a wrong checksum is an error."""
     lanes = len(blocks)
-    data = np.zeros((lanes, max(map(len, blocks), default=0) + 8), np.int64)
+    data = np.zeros((lanes, max(map(len, blocks), default=0) // 2 + 4), np.int64)
     for lane, block in enumerate(blocks):
-        data[lane, :len(block) - 4] = np.frombuffer(block, np.uint8, offset=4)
-    coder, every = _Coder(lanes), np.arange(lanes)
-    code = data[:, 0] << 24 | data[:, 1] << 16 | data[:, 2] << 8 | data[:, 3] if lanes else every
-    place, grid = np.full(lanes, 4), np.zeros((lanes, BLOCK), np.int64)
-    for column in range(min(BLOCK, n)):
-        node = np.ones(lanes, np.int64)
-        for _ in range(BITS):
-            middle = coder.split(node)
-            bit = (code <= middle).astype(np.int64)
-            coder.learn(bit, middle)
-            node = node << 1 | bit
-            while len(done := coder.settled()):
-                coder.shift(done)
-                code[done] = (code[done] << 8 & 0xFFFFFFFF) | data[done, np.minimum(place[done], data.shape[1] - 1)]
-                place[done] += 1
-        grid[:, column] = node - (1 << BITS)
-        coder.remember(grid[:, column])
-    ids = grid.reshape(-1)[:n].astype("<u4")
+        data[lane, :len(block) // 2 - 2] = np.frombuffer(block, "<u2", offset=4, count=len(block) // 2 - 2)
+    coder = _Coder(lanes)
+    code, place = data[:, 0] << 32 | data[:, 1] << 16 | data[:, 2], np.full(lanes, 3)
+    grid = np.zeros((BLOCK, lanes), np.int64)
+
+    def target(at: np.ndarray) -> np.ndarray:
+        return np.clip((code[at] - coder.low[at]) // (coder.range[at] >> 16), 0, 65535)
+
+    def take(settled: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        for at, _ in settled:
+            code[at] = (code[at] & 0xFFFFFFFF) << 16 | data[at, np.minimum(place[at], data.shape[1] - 1)]
+            place[at] += 1
+
+    for value in grid[:min(BLOCK, n)]:
+        guesses, second, first = coder.guess()
+        aim = target(coder.every)
+        by_second, by_first = aim < second, aim < first
+        take(coder.narrow(coder.every, np.where(by_second, 0, np.where(by_first, second, first)),
+                          np.where(by_second, second, np.where(by_first, first, 65536))))
+        value[:] = np.where(by_second, guesses[1], guesses[0])
+        new = np.nonzero(~by_first)[0]
+        size = (coder.sizes[new, 1:] <= target(new)[:, None]).sum(1)
+        size = np.minimum(size, SIZES - 1)
+        take(coder.narrow(new, coder.sizes[new, size], coder.sizes[new, size + 1]))
+        coder.learn_size(new, size)
+        rest = target(new) >> 16 - size << 16 - size
+        take(coder.narrow(new, rest, rest + (65536 >> size)))
+        value[new] = (rest + 65536 >> 16 - size) - 1
+        coder.learn(value, guesses)
+    ids = grid.T.reshape(-1)[:n].astype("<u4")
     for lane, block in enumerate(blocks):
         if zlib.crc32(ids[lane * BLOCK:(lane + 1) * BLOCK].tobytes()) != int.from_bytes(block[:4], "little"):
             raise ValueError(f"block {lane} is damaged")

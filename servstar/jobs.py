@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from servstar.functions.time import key_date
 from servstar.operators import (approx, checks, customers, dimensions, fact, generate, graph, kpis,
-                                models, ordering, revenue, staff, versions)
+                                models, ordering, planning, revenue, staff, versions)
 from servstar.plans import incremental, views, warehouse
 from servstar.plans.store import StarStore
 from servstar.schemas import STAR_SCHEMAS
@@ -432,3 +432,17 @@ def operator_workload_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 def supplier_zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.supplier_zone_coverage(
         _star(spark, tables_dir, clienti=True, fornitori=True, time=False))
+
+
+def feed_latency_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.feed_latency_by_supplier(RawTables(spark, tables_dir).richieste)
+
+
+def operator_zone_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return planning.operator_zone_transfers(fact.fact_with_time(t.richieste),
+                                            staff.operator_history_scd2(t.variazioni_operatori))
+
+
+def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.category_cross_sell(_star(spark, tables_dir, fornitori=True, time=False))

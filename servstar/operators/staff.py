@@ -11,6 +11,8 @@ one operator.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +48,9 @@ def _month(ts) -> F.Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
-def attach_operator_as_of(facts: DataFrame, periods: DataFrame) -> DataFrame:
-    """Fact rows (with ``istante``) plus the operator's zone and tier at the request time.
+def attach_operator_as_of(facts: DataFrame, periods: DataFrame,
+                          attributes: Sequence[str] = ("zona_competenza", "tipo_attivita")) -> DataFrame:
+    """Fact rows (with ``istante``) plus attributes of the operator's period at the request time.
 
     Rows without a time, without an operator, or before the operator's first
     period get NULL attributes; one output row per input row.
@@ -56,15 +59,14 @@ def attach_operator_as_of(facts: DataFrame, periods: DataFrame) -> DataFrame:
     start = _month(F.col("valido_dal"))
     end = F.coalesce(_month(F.col("valido_al") - F.expr("INTERVAL 1 MICROSECOND")), last_month)
     spread = periods.select(
-        F.col("operatore_id").alias("_op"), "zona_competenza", "tipo_attivita",
-        "valido_dal", "valido_al",
+        F.col("operatore_id").alias("_op"), *attributes, "valido_dal", "valido_al",
         F.explode(F.sequence(start, F.greatest(start, end))).alias("_m"))
     keyed = facts.withColumn("_m", _month(F.col("istante")))
     cond = ((keyed["operatore_id"] == spread["_op"]) & (keyed["_m"] == spread["_m"])
             & (spread["valido_dal"] <= keyed["istante"])
             & (spread["valido_al"].isNull() | (keyed["istante"] < spread["valido_al"])))
     joined = keyed.join(spread, cond, "left")
-    return joined.select(*facts.columns, "zona_competenza", "tipo_attivita")
+    return joined.select(*facts.columns, *attributes)
 
 
 def requests_with_operator_as_of(facts: DataFrame, periods: DataFrame) -> DataFrame:

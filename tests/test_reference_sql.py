@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import approx, checks, ordering, customers, dimensions, fact, kpis, revenue, staff, versions
+from servstar.operators import approx, checks, ordering, customers, dimensions, fact, kpis, planning, revenue, staff, versions
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "feed_latency_by_supplier": (jobs.feed_latency_by_supplier, planning.FEED_LATENCY_BY_SUPPLIER_SQL),
+    "operator_zone_transfers": (jobs.operator_zone_transfers, planning.OPERATOR_ZONE_TRANSFERS_SQL),
+    "category_cross_sell": (jobs.category_cross_sell, planning.CATEGORY_CROSS_SELL_SQL),
     "operator_workload_by_hour": (jobs.operator_workload_by_hour, staff.OPERATOR_WORKLOAD_BY_HOUR_SQL),
     "supplier_zone_coverage": (jobs.supplier_zone_coverage, revenue.SUPPLIER_ZONE_COVERAGE_SQL),
     "kpi_by_signup_cohort": (jobs.kpi_by_signup_cohort, customers.KPI_BY_SIGNUP_COHORT_SQL),

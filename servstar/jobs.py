@@ -446,3 +446,10 @@ def operator_zone_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.category_cross_sell(_star(spark, tables_dir, fornitori=True, time=False))
+
+
+def report_from_published_star(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish a tolerant load of the raw tables, then report from the published star only."""
+    root = _scratch(spark, warehouse_dir, "warehouse")
+    build_warehouse_quarantine(spark, tables_dir, root)
+    return views.report_from_published_star(spark, StarStore(spark, root))

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servstar.operators.kpis import kpi_defaults
+from servstar.operators.dimensions import star_join
+from servstar.operators.kpis import kpi_defaults, kpi_slices, kpi_summary
 from servstar.plans.store import StarStore
+from servstar.session import materialise, scratch_folder
 
 KPI_VIEWS = ["view_kpi_totale_richieste", "view_kpi_incasso_totale", "view_kpi_tempo_medio",
              "view_kpi_fidelizzazione", "view_kpi_globali"]
@@ -109,3 +111,27 @@ def _refresh_sql() -> str:
 
 # Reference SQL (DuckDB, over the raw table ``richieste``): the summary with zeros for NULLs.
 REFRESH_KPI_VIEWS_SQL = _refresh_sql()
+
+
+#: What the report from the published star is sliced by.
+REPORT_ATTRIBUTES = ["zona", "categoria_servizio", "zona_operativa", "zona_competenza", "tipo_attivita",
+                     "giorno_settimana", "anno_mese"]
+
+
+def report_from_published_star(spark: SparkSession, store: StarStore) -> DataFrame:
+    """The four KPIs per value of each reporting attribute, and in total, from the published tables alone.
+
+    The stored star is joined once and written; its rows then count once for each attribute, all in one pass.
+    """
+    load = store.current_load()
+    facts = store.table("fact_richieste", load)
+    star = star_join(facts, *[store.table(f"dim_{name}", load) for name in ("clienti", "fornitori", "operatori")],
+                     with_time=False)
+    times = store.table("dim_tempo", load).select(
+        "tempo_id", "giorno_settimana", F.format_string("%04d-%02d", "anno", "mese").alias("anno_mese"))
+    star = materialise(star.join(times, "tempo_id", "left").select(*facts.columns, *REPORT_ATTRIBUTES),
+                       scratch_folder(spark, "report"))
+    total = kpi_summary(star).select(F.lit("totale").alias("attributo"), F.lit(None).cast("string").alias("valore"), "*")
+    each = star.select("*", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("attributo"), F.col(name).alias("valore")) for name in REPORT_ATTRIBUTES])))
+    return total.unionByName(kpi_slices(each, ["attributo", "valore"]))

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servstar.functions.time import key_date
+from servstar.functions.time import key_date, time_attributes
 from servstar.operators import (approx, checks, customers, dimensions, fact, generate, graph, kpis,
-                                models, ordering, planning, revenue, staff, versions)
-from servstar.plans import incremental, views, warehouse
+                                models, ordering, planning, restatement, revenue, staff, versions)
+from servstar.plans import incremental, standardise, views, warehouse
 from servstar.plans.store import StarStore
-from servstar.schemas import STAR_SCHEMAS
+from servstar.schemas import RAW_SCHEMAS, STAR_SCHEMAS
 from servstar.session import scratch_folder
 from servstar.sources.tables import RawTables
 
@@ -116,25 +116,22 @@ def format_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_by_dimension(spark: SparkSession, tables_dir: str,
                      attributes=("zona", "categoria_servizio")) -> DataFrame:
     """The four KPIs per combination of star attributes; joins only the dimensions they need."""
-    needed = {name for name, (_, attrs) in dimensions.DIMENSIONS.items()
-              if any(a in attrs for a in attributes)}
-    star = _star(spark, tables_dir, "clienti" in needed, "fornitori" in needed,
-                 "operatori" in needed, time=True)
-    return kpis.kpi_slices(star, list(attributes))
+    t = RawTables(spark, tables_dir)
+    dims = {name: getattr(t, name) for name, (_, known) in dimensions.DIMENSIONS.items() if set(known) & set(attributes)}
+    facts = _facts(spark, tables_dir).select("*", *time_attributes(F.col("tempo_id")))
+    return kpis.kpi_by_attributes(facts, dims, list(attributes))
 
 
 def kpi_by_customer_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_slices(_star(spark, tables_dir, clienti=True, time=False), ["zona"])
+    return kpi_by_dimension(spark, tables_dir, ["zona"])
 
 
 def kpi_by_supplier_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_slices(_star(spark, tables_dir, fornitori=True, time=False),
-                           ["categoria_servizio"])
+    return kpi_by_dimension(spark, tables_dir, ["categoria_servizio"])
 
 
 def kpi_by_operator_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_slices(_star(spark, tables_dir, operatori=True, time=False),
-                           ["tipo_attivita"])
+    return kpi_by_dimension(spark, tables_dir, ["tipo_attivita"])
 
 
 def kpi_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,3 +450,18 @@ def report_from_published_star(spark: SparkSession, tables_dir: str, warehouse_d
     root = _scratch(spark, warehouse_dir, "warehouse")
     build_warehouse_quarantine(spark, tables_dir, root)
     return views.report_from_published_star(spark, StarStore(spark, root))
+
+
+def open_requests_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatement.open_requests_by_day(RawTables(spark, tables_dir).richieste)
+
+
+def revenue_restatement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatement.revenue_restatement_by_month(RawTables(spark, tables_dir).richieste)
+
+
+def standardise_inputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five raw tables with spelling variants corrected; list every correction."""
+    t = RawTables(spark, tables_dir)
+    return standardise.standardise_inputs(spark, {name: getattr(t, name) for name in RAW_SCHEMAS},
+                                          _scratch(spark, out_dir, "standardised"))

@@ -23,15 +23,15 @@ def _default(value: Column, fill: float) -> Column:
     return F.when(value.isNull() | F.isnan(value), F.lit(fill)).otherwise(value)
 
 
-def fact_from_current(current: DataFrame) -> DataFrame:
-    """Fact rows plus ``istante``, the parsed request time, from current records."""
+def fact_from_current(current: DataFrame, *kept: str) -> DataFrame:
+    """Fact rows plus ``istante``, the parsed request time, from current records; ``kept`` columns stay."""
     istante = parse_request_time(F.col("data_ora"))
     return current.select(
         "richiesta_id", "cliente_id", "fornitore_id", "operatore_id",
         hour_key(F.col("data_ora"), istante).alias("tempo_id"),
         _default(F.col("importo"), 0.0).alias("importo"),
         _default(F.col("tempo_erogazione_minuti"), -1.0).alias("tempo_erogazione_minuti"),
-        "stato", istante.alias("istante"))
+        "stato", istante.alias("istante"), *kept)
 
 
 def fact_with_time(richieste: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from servstar.functions.numbers import as_money, round_money, rounded_ratio
 from servstar.functions.text import format_euro, shortest_decimal_text
+from servstar.operators.dimensions import DIMENSIONS, dimension_lookup
 from servstar.operators.sqltext import as_money_sql, money_sql, ratio_sql
 
 COMPLETED = "Completata"
@@ -77,6 +78,21 @@ def kpi_slices(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _finish(_per_customer(facts, list(by)), list(by))
 
 
+def kpi_by_attributes(facts: DataFrame, dims: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """The four KPIs per combination of attributes of ``dims`` (raw dimensions by name) and fact columns.
+
+    Requests are first counted per combination of keys. A customer with a third
+    of all rows thus reaches the joins as few rows, and no task gets them all.
+    """
+    keys = [DIMENSIONS[name][0] for name in dims if name != "clienti"]
+    own = [column for column in by if column in facts.columns and column not in keys]
+    counted = _per_customer(facts, [*keys, *own])
+    for name, dim in dims.items():
+        counted = dimension_lookup(counted, dim, name)
+    per_customer = counted.groupBy(*by, "cliente_id").agg(*[F.sum(c).alias(c) for c in ("_n", "_rev", "_min_sum", "_min_n")])
+    return _finish(per_customer, by)
+
+
 def kpi_summary(facts: DataFrame) -> DataFrame:
     """All four KPIs in one row, from a single scan of the fact."""
     return kpi_slices(facts, ())

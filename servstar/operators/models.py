@@ -164,13 +164,16 @@ def churn_model(facts: DataFrame, horizon_days: int = 90) -> DataFrame:
                          p.alias("probabilita_abbandono"), (p >= 0.5).alias("previsto_abbandono"))
 
 
-def daily_demand_forecast(daily: DataFrame, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
+def daily_demand_forecast(daily: DataFrame, horizon_days: int = 28, weeks: int = 8,
+                          max_trend: float = 2.0) -> DataFrame:
     """Daily request counts per zone for the ``horizon_days`` after the last observed day.
 
     ``daily`` holds (zona, giorno_data, richieste). Each forecast day gets
     the zone's mean count on the same weekday over the last ``weeks``
     weeks (days without requests count as zero), scaled by the zone's
-    recent trend (last four weeks against the four before).
+    recent trend (last four weeks against the four before), which may at most
+    multiply or divide the mean by ``max_trend``. Every zone ever seen has a
+    forecast; it is zero where the last ``weeks`` weeks had no requests.
     """
     last = daily.select(F.max("giorno_data")).scalar()
     window_start = F.date_sub(last, weeks * 7 - 1)
@@ -182,9 +185,9 @@ def daily_demand_forecast(daily: DataFrame, horizon_days: int = 28, weeks: int =
     prior4 = F.sum(F.when((F.col("giorno_data") <= F.date_sub(last, 28))
                           & (F.col("giorno_data") > F.date_sub(last, 56)), F.col("richieste")))
     trend = recent.groupBy("zona").agg(
-        F.coalesce(F.least(F.greatest(recent4 / prior4, F.lit(0.5)), F.lit(2.0)),
+        F.coalesce(F.least(F.greatest(recent4 / prior4, F.lit(1 / max_trend)), F.lit(max_trend)),
                    F.lit(1.0)).alias("_trend"))
-    zones = recent.select("zona").distinct()
+    zones = daily.select("zona").distinct()
     days = zones.select("zona", F.explode(F.sequence(F.date_add(last, 1),
                                                      F.date_add(last, horizon_days))).alias("giorno_data"))
     per_dow = per_dow.withColumnRenamed("zona", "_z1")

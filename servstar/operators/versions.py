@@ -129,7 +129,7 @@ def late_arrivals(richieste: DataFrame, max_hours: int = 48) -> DataFrame:
 
 # Reference SQL (DuckDB, over the raw table ``richieste``) stating the same results.
 
-_VERSION_ORDER_DESC = ("ricevuto_il DESC, stato DESC NULLS LAST, importo DESC NULLS LAST, "
+VERSION_ORDER_DESC_SQL = ("ricevuto_il DESC, stato DESC NULLS LAST, importo DESC NULLS LAST, "
                        "tempo_erogazione_minuti DESC NULLS LAST, data_ora DESC NULLS LAST, "
                        "cliente_id DESC NULLS LAST, fornitore_id DESC NULLS LAST, "
                        "operatore_id DESC NULLS LAST")
@@ -143,7 +143,7 @@ CURRENT_REQUESTS_CTE_SQL = f"""current_requests AS (
   SELECT {_RECORD_LIST}, versioni FROM (
     SELECT {_RECORD_LIST},
            count(*) OVER (PARTITION BY richiesta_id) AS versioni,
-           row_number() OVER (PARTITION BY richiesta_id ORDER BY {_VERSION_ORDER_DESC}) AS rn
+           row_number() OVER (PARTITION BY richiesta_id ORDER BY {VERSION_ORDER_DESC_SQL}) AS rn
     FROM richieste) WHERE rn = 1)"""
 
 FIRST_DELIVERY_CTE_SQL = f"""first_delivery AS (

@@ -7,6 +7,7 @@ cast instead of silently becoming NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,18 +17,24 @@ from servstar.sources.tables import conform
 # Field texts read as missing values, as spreadsheet exports write them.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "NULL", "null", "nan"]
 
+# Stands for an empty field while parsing; no text has it.
+NO_VALUE = "\x01"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
              missing_tokens: list[str] | None = None,
              timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-             optional: tuple[str, ...] = ()) -> DataFrame:
+             optional: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
     """Read a headed CSV file or folder of part files into ``schema`` by column name.
 
     Columns named in ``optional`` may be absent from the file and are then NULL.
+    An empty field is NULL and a quoted empty one (``""``) is empty text, unless
+    ``missing_tokens`` has the empty text too. Large files are split among
+    tasks; fields with line breaks need ``multi_line``, which reads a file whole.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("multiLine", True).csv(path))
+           .option("multiLine", multi_line).option("nullValue", NO_VALUE).csv(path))
     tokens = MISSING_TOKENS if missing_tokens is None else missing_tokens
     cleaned = []
     for f in schema.fields:
@@ -48,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
 
 def write_csv(df: DataFrame, path: str,
               timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
-    """Write a headed CSV folder; NULL becomes an empty field, text keeps its edge spaces."""
+    """Write a headed CSV folder; NULL becomes an empty field, empty text a quoted one; text keeps its edge spaces."""
     (df.write.mode("overwrite").option("header", True)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", timestamp_format).option("dateFormat", "yyyy-MM-dd")
@@ -71,7 +78,9 @@ def read_csv_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         path = f"{folder.rstrip('/')}/{name}.csv"
         try:
             tables[name] = read_csv(spark, path, RAW_SCHEMAS[name], optional=("ricevuto_il",))
-        except Exception as exc:  # analysis error for a missing path
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             missing.append(f"{name}: {exc.__class__.__name__}")
     if missing:
         raise FileNotFoundError("missing input files: " + "; ".join(missing))

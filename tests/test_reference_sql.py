@@ -5,11 +5,15 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import approx, checks, ordering, customers, dimensions, fact, kpis, planning, revenue, staff, versions
+from servstar.operators import approx, checks, ordering, customers, dimensions, fact, kpis, planning, restatement, revenue, staff, versions
+from servstar.plans import standardise
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "open_requests_by_day": (jobs.open_requests_by_day, restatement.OPEN_REQUESTS_BY_DAY_SQL),
+    "revenue_restatement_by_month": (jobs.revenue_restatement_by_month, restatement.REVENUE_RESTATEMENT_BY_MONTH_SQL),
+    "standardise_inputs": (jobs.standardise_inputs, standardise.STANDARDISE_INPUTS_SQL),
     "feed_latency_by_supplier": (jobs.feed_latency_by_supplier, planning.FEED_LATENCY_BY_SUPPLIER_SQL),
     "operator_zone_transfers": (jobs.operator_zone_transfers, planning.OPERATOR_ZONE_TRANSFERS_SQL),
     "category_cross_sell": (jobs.category_cross_sell, planning.CATEGORY_CROSS_SELL_SQL),

@@ -7,8 +7,11 @@ import os
 import pytest
 
 from servstar import jobs
+from servstar.plans.store import StarStore
+from servstar.plans.warehouse import load_dimension_by_name
 from servstar.schemas import CLIENTI, RICHIESTE
 from servstar.sources.csv import read_csv, write_csv
+from servstar.sources.sinks import UnexpectedColumns, append_by_name
 from servstar.sources.tables import RawTables
 
 
@@ -28,13 +31,24 @@ def test_csv_round_trip_of_requests(spark, scratch_dir):
                                              "richieste.parquet"))
     out = os.path.join(scratch_dir, "richieste")
     write_csv(source, out)
-    back = read_csv(spark, out, RICHIESTE, missing_tokens=[""],
+    back = read_csv(spark, out, RICHIESTE, missing_tokens=[],
                     timestamp_format="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    # empty text and NULL are one value in CSV, and NaN is written as text
-    norm = lambda df: df.fillna("", ["data_ora", "cliente_id", "fornitore_id", "operatore_id",
-                                     "stato"]).na.replace(float("nan"), -999.0)
-    assert norm(back).exceptAll(norm(source)).count() == 0
-    assert back.count() == source.count()
+    # NaN equals itself here
+    assert back.exceptAll(source).isEmpty() and source.exceptAll(back).isEmpty()
+
+
+def test_large_csv_files_are_split(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "clienti")
+    write_csv(spark.range(50_000).selectExpr("concat('CLI_', id) AS cliente_id", "if(id % 2 = 0, '', NULL) AS zona",
+                                             "DATE'2025-01-05' AS data_iscrizione").coalesce(1), out)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = read_csv(spark, out, CLIENTI, missing_tokens=[])
+        assert back.rdd.getNumPartitions() > 1
+        assert back.where("zona = ''").count() == back.where("zona IS NULL").count() == 25_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_missing_input_fails_before_work(spark, scratch_dir):
@@ -44,17 +58,22 @@ def test_missing_input_fails_before_work(spark, scratch_dir):
         jobs.build_warehouse(spark, scratch_dir, os.path.join(scratch_dir, "wh"))
 
 
-def test_append_by_name_reorders(spark, scratch_dir):
-    from servstar.sources.sinks import append_by_name
+def test_loads_bind_columns_by_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "clienti")
     # rows made up for the test
-    first = spark.createDataFrame([("CLI_1", "Sud", None)], "cliente_id string, zona string, data_iscrizione date")
-    shuffled = spark.createDataFrame([(None, "Centro", "CLI_2", "extra")],
-                                     "data_iscrizione date, zona string, cliente_id string, x string")
+    first = spark.createDataFrame([("CLI_1", "Sud")], "cliente_id string, zona string")
+    shuffled = spark.createDataFrame([(None, "Centro", "CLI_2")], "data_iscrizione date, zona string, cliente_id string")
     append_by_name(first, path, CLIENTI)
     append_by_name(shuffled, path, CLIENTI)
-    rows = sorted(map(tuple, spark.read.parquet(path).collect()))
-    assert rows == [("CLI_1", "Sud", None), ("CLI_2", "Centro", None)]
+    with pytest.raises(UnexpectedColumns):
+        append_by_name(first.withColumn("nota", first.zona), path, CLIENTI)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("CLI_1", "Sud", None), ("CLI_2", "Centro", None)]
+    root = os.path.join(scratch_dir, "dimension")
+    load_dimension_by_name(spark, first, "dim_clienti", root)
+    with pytest.raises(UnexpectedColumns):
+        load_dimension_by_name(spark, first.withColumn("nota", first.zona), "dim_clienti", root)
+    assert [r.cliente_id for r in StarStore(spark, root).table("dim_clienti").collect()] == ["CLI_1"]
+    assert [r.cliente_id for r in load_dimension_by_name(spark, shuffled, "dim_clienti", root).collect()] == ["CLI_2"]
 
 
 # The golden example as the source system exports it (made up for the test): headed

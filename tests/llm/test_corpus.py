@@ -156,6 +156,16 @@ def test_shared_passages(spark):
     assert {(r.doc_id, r.source_id) for r in rows} == {(2, 0), (3, 0)} and all(r.similarity >= 0.8 for r in rows)
 
 
+def found_passages(spark, *texts):
+    return {(r.doc_id, r.source_id, r.start, r.end) for r in substring_dedup.shared_passages(docs(spark, *texts)).collect()}
+
+
+def test_passage_with_every_tenth_word_changed(spark):
+    passage = prose(50, 20)
+    changed = " ".join("zz" if i % 10 == 5 else word for i, word in enumerate(passage.split()))
+    assert found_passages(spark, f"{prose(90, 21)} {passage} {prose(80, 22)}", f"{prose(70, 23)} {changed} {prose(60, 24)}") == {(1, 0, 70, 120)}
+
+
 def test_empty_tables(spark):
     none = docs(spark, "x").where("false")
     items = spark.createDataFrame([], "item_id bigint, text string")

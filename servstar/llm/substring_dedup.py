@@ -2,7 +2,9 @@
 
 Every run of four words leads to the first document that holds it. A passage of
 50 words with ten changed still has seven such runs, so partners with fewer near
-any common run are passed over without loss.
+any common run are passed over without loss. A passage may consist of runs that
+earlier documents hold singly; longer runs, thinned so that 50 equal words always
+have one, lead to the first document that holds those together.
 
 The words of both partners are then compared in full. Equal stretches are chained
 in order; a Fenwick tree over positions finds the best chain behind each stretch,
@@ -28,6 +30,8 @@ MIN_WORDS, SIMILARITY = 50, 0.8
 SHINGLE = 4
 #: Runs of four words that MIN_WORDS words with the most changes allowed still share.
 LEAST_SHARED = 7
+#: Longer runs and how many neighbours each is the smallest of: 19 and 50 equal words always share one.
+RUNS = {12: 8, 41: 10}
 #: Passages of any length have LEAST_SHARED such runs within this many words.
 WINDOW = 2 * MIN_WORDS
 #: What a word between two chained stretches costs, where an equal word earns 1.
@@ -95,14 +99,30 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ numbers >> np.uint64(29)
 
 
+def _long_runs(shingles: np.ndarray, length: int, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the runs of ``length`` words that are the smallest among their neighbours."""
+    n = len(shingles) + SHINGLE - length
+    if n < neighbours:
+        return shingles[:0], np.arange(0)
+    hashes = np.full(n, length, np.uint64)
+    for k in [*range(0, length - SHINGLE, SHINGLE), length - SHINGLE]:
+        hashes = _mixed(hashes ^ shingles[k:k + n])
+    near = np.lib.stride_tricks.sliding_window_view(hashes, neighbours)
+    at = np.unique(near.argmin(1) + np.arange(len(near)))
+    return hashes[at], at
+
+
 def _runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Word runs dealt out by hash."""
+    """Word runs dealt out by hash; those of more than four words have negative positions."""
     held, size = [], 0
     for batch in batches:
         for doc, packed in zip(batch["doc_id"].to_pylist(), batch["words"].to_pylist()):
             shingles = _shingles(np.frombuffer(packed, "<u2"))
-            held.append((_mixed(shingles), np.full(len(shingles), doc), np.arange(len(shingles))))
-            size += len(shingles)
+            kinds = [(_mixed(shingles), np.arange(len(shingles)))]
+            kinds += [(h, -1 - at) for h, at in (_long_runs(shingles, *run) for run in RUNS.items())]
+            h, at = (np.concatenate(x) for x in zip(*kinds))
+            held.append((h, np.full(len(h), doc), at))
+            size += len(h)
             if size >= CHUNK:
                 yield _runs_batch(held, buckets)
                 held, size = [], 0
@@ -160,7 +180,8 @@ def partners(source: np.ndarray, pos: np.ndarray) -> list[int]:
 
     What a partner shares is held first by itself or by an earlier document.
     """
-    chosen = set()
+    chosen = set(source[pos < 0].tolist())
+    source, pos = source[pos >= 0], pos[pos >= 0]
     if len(pos) >= LEAST_SHARED:
         for one in set(source.tolist()) - chosen:
             shared, own = pos[source <= one], pos[source == one]

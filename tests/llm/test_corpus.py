@@ -166,6 +166,14 @@ def test_passage_with_every_tenth_word_changed(spark):
     assert found_passages(spark, f"{prose(90, 21)} {passage} {prose(80, 22)}", f"{prose(70, 23)} {changed} {prose(60, 24)}") == {(1, 0, 70, 120)}
 
 
+def test_passage_whose_pieces_stand_in_earlier_documents(spark):
+    words = prose(60, 30).split()
+    pieces = [f"{prose(60, 31 + i)} {' '.join(words[i:i + 20])} {prose(60, 41 + i)}" for i in range(0, 60, 4)]
+    passage = " ".join(words)
+    found = found_passages(spark, *pieces, f"{passage} {prose(50, 28)}", f"{prose(50, 29)} {passage}")
+    assert (len(pieces) + 1, len(pieces), 50, 110) in found
+
+
 def test_empty_tables(spark):
     none = docs(spark, "x").where("false")
     items = spark.createDataFrame([], "item_id bigint, text string")

@@ -8,8 +8,8 @@ have one, lead to the first document that holds those together.
 
 The words of both partners are then compared in full. Equal stretches are chained
 in order; a Fenwick tree over positions finds the best chain behind each stretch,
-less a cost for the gap. The words in the gaps are aligned too, and the longest
-part of each chain that is similar enough is a passage.
+less a cost for the gap. The words in the gaps are aligned too, and each chain is
+cut into the longest parts that are similar enough.
 """
 
 from __future__ import annotations
@@ -346,6 +346,7 @@ def _similar_parts(chain: list[tuple[int, int, int]], words: np.ndarray, source:
             i, j = start, end
         n = int(equal[j] - equal[i] + size[i])
         passages.append((int(at[i]), int(at[j] + size[j]), int(other[i]), int(other[j] + size[j]), n / int(length[j] - length[i] + size[i])))
+        todo += [(low, i), (j + 1, high)]
     return passages
 
 

@@ -174,6 +174,11 @@ def test_passage_whose_pieces_stand_in_earlier_documents(spark):
     assert (len(pieces) + 1, len(pieces), 50, 110) in found
 
 
+def test_two_passages_with_other_words_between(spark):
+    one, two = prose(60, 50), prose(60, 51)
+    assert found_passages(spark, f"{one} {prose(80, 52)} {two}", f"{one} {prose(80, 53)} {two}") == {(1, 0, 0, 60), (1, 0, 140, 200)}
+
+
 def test_empty_tables(spark):
     none = docs(spark, "x").where("false")
     items = spark.createDataFrame([], "item_id bigint, text string")

@@ -197,7 +197,7 @@ def daily_demand_forecast(daily: DataFrame, horizon_days: int = 28, weeks: int =
                       & (keyed["_dow"] == per_dow["_dow"]), "left")
            .join(trend, keyed["zona"].eqNullSafe(trend["_z2"]), "left"))
     return out.select(keyed["zona"], "giorno_data",
-                      (F.coalesce(F.col("_mean"), F.lit(0.0)) * F.col("_trend")).alias("richieste_previste"))
+                      (F.coalesce(F.col("_mean"), F.lit(0.0)) * F.coalesce(F.col("_trend"), F.lit(1.0))).alias("richieste_previste"))
 
 
 def daily_requests_by_zone(star: DataFrame) -> DataFrame:

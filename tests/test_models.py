@@ -110,3 +110,9 @@ def test_forecast_beats_zero_on_held_out_weeks(spark):
     err = sum(abs(forecast[(z, d)] - actual.get((z, d), 0)) for z in zones for d in days)
     zero = sum(actual.get((z, d), 0) for z in zones for d in days)
     assert err < zero
+
+
+def test_forecast_is_zero_for_zones_with_only_old_requests(spark):
+    daily = spark.sql("SELECT * FROM VALUES ('Nord', DATE'2024-06-30', 8L), ('Sud', DATE'2024-01-10', 5L) AS t(zona, giorno_data, richieste)")
+    forecast = models.daily_demand_forecast(daily).where("zona = 'Sud'").collect()
+    assert [r.richieste_previste for r in forecast] == [0.0] * 28

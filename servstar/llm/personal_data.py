@@ -32,6 +32,10 @@ FORMATS = {
 KINDS = list(FORMATS)
 #: Tokens with a digit, six characters or more: what a context may reveal.
 TOKEN = r"(?<![A-Za-z0-9._%+@-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{6,}+(?![@.][A-Za-z0-9])"
+#: Groups of digits joined by spaces, dots, brackets or hyphens, with six digits or more: the same for written-out numbers.
+NUMBER = (r"(?<![A-Za-z0-9._%+@(-])(?=(?:[ .()-]{0,3}[0-9]){6})\(?[0-9]++(?:[ .()-]{1,3}[0-9]{2,}+)++"
+          r"(?![A-Za-z_@%-]|[.:,][0-9])")
+CANDIDATES = {"number": NUMBER, "token": TOKEN}
 
 #: Turns of scoring, least confidence, and least number of different seeds of a pattern.
 ROUNDS = 3
@@ -50,22 +54,22 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(documents.sparkSession, "personal-data")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    names = [*KINDS, "token"]
+    patterns = FORMATS | CANDIDATES
     matched = texts.select("*", F.xxhash64("text").alias("version"), *[
-        F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in (FORMATS | {"token": TOKEN}).items()])
+        F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()])
     placed = matched.select("doc_id", "version", "text", *[
-        F.when(F.size(k) > 0, _spans(k, (FORMATS | {"token": TOKEN})[k])).otherwise(F.array().cast(_SPANS)).alias(k)
-        for k in names])
-    valid = placed.select("doc_id", "version", "text", F.concat(*[F.filter(k, _check(k)) for k in KINDS]).alias("base"), "token")
-    free = F.filter("token", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    mentions = valid.select("doc_id", "version", "text", "base", free.alias("token"))
+        F.when(F.size(k) > 0, _spans(k, patterns[k])).otherwise(F.array().cast(_SPANS)).alias(k)
+        for k in patterns])
+    valid = placed.select("doc_id", "version", "text", F.concat(*[F.filter(k, _check(k)) for k in KINDS]).alias("base"), *CANDIDATES)
+    free = lambda spans, taken: F.filter(spans, lambda t: ~F.exists(taken, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    mentions = valid.withColumn("number", free("number", "base")).withColumn("token", free("token", F.concat("base", "number")))
     stored = materialise(mentions.select(
-        "doc_id", "version", _plain(F.col("base")).alias("base"), _contexts(F.concat("base", "token")).alias("mentions")),
+        "doc_id", "version", _plain(F.col("base")).alias("base"), _contexts(F.concat("base", *CANDIDATES)).alias("mentions")),
         f"{folder}/mentions")
 
     seen = stored.select("doc_id", "version", F.explode("mentions").alias("m")).select("doc_id", "version", "m.*")
     patterns = materialise(_score(seen, folder), f"{folder}/patterns")
-    new = (seen.where("kind = 'token'").drop("kind").join(patterns, "pattern").groupBy("doc_id", "version")
+    new = (seen.where(F.col("kind").isin(*CANDIDATES)).drop("kind").join(patterns, "pattern").groupBy("doc_id", "version")
            .agg(F.collect_set(F.struct("kind", "start", "end")).alias("new")))
     new = materialise(new, f"{folder}/new")
     ranked = lambda spans: F.concat(*[F.array_sort(of_kind(spans, k)) for k in KINDS])

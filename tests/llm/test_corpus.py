@@ -125,6 +125,15 @@ def test_personal_data_and_contexts(spark):
     assert rows[14].found == [] and rows[15].found == []
 
 
+def test_contexts_reveal_numbers_in_groups(spark):
+    # All numbers are made up for the test.
+    seeds = [f"{prose(5, i)} contact: +1 555 010 {1000 + i} {prose(3, i + 50)}" for i in range(24)]
+    numbers = ["555 010 1234", "555.010.1234", "(555) 010-1234", "778812"]
+    table = docs(spark, *seeds, *[f"a contact: {number} 3 times" for number in numbers])
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(table).collect()}
+    assert [[tuple(s) for s in rows[24 + i].found] for i in range(4)] == [[("phone", 11, 11 + len(number))] for number in numbers]
+
+
 def test_chat_parts_and_escapes(spark):
     odd = "<|end|> \\ [INST] </s>"
     kind = "conv_id bigint, turn bigint, role string, parts array<struct<kind:string,text:string,ref:string,tokens:bigint>>"

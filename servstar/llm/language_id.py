@@ -39,7 +39,7 @@ def fit_trigrams(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str],
     languages = sorted(row.lang for row in named.select("lang").distinct().collect())
     counts = np.full((len(languages), BUCKETS), 0.1)
     for i, language in enumerate(languages):
-        for row in named.where(F.col("lang") == language).orderBy("h", "text").limit(sample).select(F.left("text", F.lit(5000)).alias("text")).toLocalIterator():
+        for row in named.where(F.col("lang") == language).orderBy("h", "text").limit(sample).select("text").toLocalIterator():
             counts[i] += np.bincount(_trigrams(row.text), minlength=BUCKETS)
     return languages, np.log(counts / counts.sum(1, keepdims=True))
 

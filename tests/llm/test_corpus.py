@@ -155,6 +155,12 @@ def test_languages_on_held_out_texts(spark):
     assert found.where("lang = truth").count() >= 0.95 * found.count() > 0
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    table = spark.createDataFrame([(1, "a" * 6000 + "xyz" * 1000, "en")], "doc_id bigint, text string, lang string")
+    _, model = language_id.fit_trigrams(table)
+    assert (model[0] > np.log(0.05)).sum() == 4
+
+
 def test_shared_passages(spark):
     passage = prose(70, 8)
     fuzzy = passage.split()

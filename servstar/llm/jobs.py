@@ -1,19 +1,20 @@
 """The corpus jobs: each takes (spark, tables_dir) and returns a DataFrame.
 
-``tables_dir`` holds ``documents``, ``benchmark``, ``pages`` and
+``tables_dir`` holds ``documents``, ``benchmark``, ``pages``, ``embeddings`` and
 ``conversations`` as ``<table>.parquet``. Vocabulary files are looked up in the
 folder that the environment variable TOKENIZER_DIR names, unless given.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servstar.llm import (byte_bpe, chat_format, decontaminate, language_id, line_dedup, quality_rules,
-                          simhash_dedup, substring_dedup)
+from servstar.llm import (byte_bpe, chat_format, collocations, decontaminate, language_id, line_dedup, nearest_vectors,
+                          quality_rules, simhash_dedup, substring_dedup, vector_codes)
 from servstar.llm import token_files as binary_tokens
 from servstar.llm.personal_data import KINDS, find_personal_data, of_kind
 from servstar.session import materialise, scratch_folder
@@ -105,3 +106,25 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of documents that an earlier document has too, exactly or nearly."""
     return substring_dedup.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together far more often than chance."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error, the error of its label, and a digest of the codebooks."""
+    vectors, length = vector_codes.codable_vectors(_table(spark, tables_dir, "embeddings"))
+    codebooks = vector_codes.fit_codebooks(vectors, length)
+    codes = materialise(vector_codes.encode_vectors(vectors.select("vec_id", "label", "embedding"), codebooks),
+                        scratch_folder(spark, "vector-codes"))
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["_label"]), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_vectors.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

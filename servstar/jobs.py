@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from servstar.functions.time import key_date, time_attributes
 from servstar.operators import (approx, checks, customers, dimensions, fact, generate, graph, kpis,
                                 models, ordering, planning, restatement, revenue, staff, versions)
-from servstar.plans import incremental, standardise, views, warehouse
+from servstar.plans import incremental, kpi_refresh, standardise, star_refresh, views, warehouse
 from servstar.plans.store import StarStore
 from servstar.schemas import RAW_SCHEMAS, STAR_SCHEMAS
 from servstar.session import scratch_folder
@@ -367,6 +367,19 @@ def incremental_request_refresh(spark: SparkSession, tables_dir: str,
         spark, RawTables(spark, tables_dir).richieste, _scratch(spark, state_dir, "refresh"))
 
 
+def refresh_published_star(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the published star up to date with the request feed; return what each arrival day changed."""
+    t = RawTables(spark, tables_dir)
+    return star_refresh.refresh_published_star(spark, _scratch(spark, warehouse_dir, "warehouse"), t.clienti, t.fornitori,
+                                               t.operatori, t.richieste)
+
+
+def refresh_kpi_tables(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring the stored KPI tables up to date with the request feed; return every day's KPIs per zone."""
+    t = RawTables(spark, tables_dir)
+    return kpi_refresh.refresh_kpi_tables(spark, _scratch(spark, state_dir, "kpi-tables"), t.clienti, t.richieste)
+
+
 # Synthetic data
 
 def generate_requests_from_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:

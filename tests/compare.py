@@ -35,6 +35,25 @@ def _norm(value):
     return value
 
 
+def _close(one, other) -> bool:
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+    return one == other
+
+
+def _unmatched(rows: Counter, others: Counter) -> list:
+    """Rows of ``rows`` without a row in ``others`` that differs by rounding only."""
+    left = list((others - rows).elements())
+    missing = []
+    for row in (rows - others).elements():
+        match = next((i for i, other in enumerate(left) if all(map(_close, row, other))), None)
+        if match is None:
+            missing.append(row)
+        else:
+            left.pop(match)
+    return missing
+
+
 def row_multiset(rows):
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
@@ -48,8 +67,7 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = False):
                [tuple(_norm(v) for v in r) for r in expected]
         return
     g, e = row_multiset(got), row_multiset(expected)
-    if g != e:
-        only_spark = list((g - e).items())[:5]
-        only_sql = list((e - g).items())[:5]
+    only_spark, only_sql = _unmatched(g, e)[:5], _unmatched(e, g)[:5]
+    if only_spark or only_sql:
         raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; "
                              f"only in Spark {only_spark}; only in SQL {only_sql}")

@@ -27,9 +27,9 @@ from servstar.session import materialise, scratch_folder, shuffles_freed
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Text is worked on in runs of about this many bytes, cut where a piece ends.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 #: Hashes gathered before they are counted and sent.
-HASHES = 1 << 24
+HASHES = 1 << 21
 #: Size of the filter of frequent phrases, in bits. More phrases than that make it let more through.
 FILTER_BITS = 1 << 28
 #: Words per hash partition, about; their summary has five counters for every ``threshold`` words.
@@ -62,7 +62,7 @@ class _Run:
         document = np.searchsorted(starts, begin, side="right") - 1
         self.names, self.words = names, words.dictionary
         self.tokens = words.indices.to_numpy().astype(np.int64) + langs[document] * len(self.words)
-        self.piece = np.cumsum(kind == 2, dtype=np.int64)[begin] + document
+        self.piece = np.cumsum(kind == 2, dtype=np.int32)[begin] + document
 
     def hashes(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length: where phrases of it start, and their hashes."""
@@ -113,6 +113,7 @@ def _count_hashes(longest: int, partitions: int):
 
     def rows(values: list[np.ndarray]) -> pa.RecordBatch:
         ordered = np.concatenate(values) if values else np.empty(0, np.uint64)
+        values.clear()
         ordered.sort()
         new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
         counts = np.diff(np.append(new, len(ordered)))
@@ -136,7 +137,7 @@ def _count_hashes(longest: int, partitions: int):
                 size += len(value)
             if size >= HASHES:
                 yield rows(values)
-                values, size = [], 0
+                size = 0
         yield rows(values)
 
     return run

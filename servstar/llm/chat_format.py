@@ -40,7 +40,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     parts = F.filter(F.coalesce("parts", F.array().cast(messages.schema["parts"].dataType)),
                      lambda p: F.array_contains(kinds, p["kind"]))
     visited = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts")).select(
-        "conv_id", F.struct("turn", "role", F.array_join(F.transform("parts", _written), "").alias("body"),
+        "conv_id", F.struct("turn", "role", _body(F.col("parts")).alias("body"),
                             F.transform(F.filter("parts", lambda p: p["kind"] != "text"),
                                         lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("tokens")))
                             .alias("attached")).alias("message"))
@@ -81,9 +81,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _written(part: Column) -> Column:
-    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), part["kind"], F.lit("|>")))
+def _body(parts: Column) -> Column:
+    """All parts as text. Texts that follow each other are escaped together, so none of them can finish a control string."""
+    text = F.lit("").cast("string")
+
+    def step(acc: Column, part: Column) -> Column:
+        placed = F.concat(acc["done"], escape(acc["open"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.when(part["kind"] == "text", F.struct(
+            acc["done"].alias("done"), F.concat(acc["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))).otherwise(
+            F.struct(placed.alias("done"), text.alias("open")))
+
+    return F.aggregate(parts, F.struct(text.alias("done"), text.alias("open")), step,
+                       lambda acc: F.concat(acc["done"], escape(acc["open"])))
 
 
 def _tokens(part: Column) -> Column:

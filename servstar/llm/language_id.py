@@ -80,7 +80,8 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
     evidence = found.select("*", add(add(F.col("scores"), log_trust("declared", TRUST_MARKUP)), log_trust("address", TRUST_ADDRESS)).alias("evidence"))
     placed = evidence.withColumns({"parent": F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1),
-                                   "vote": F.array_position("evidence", F.array_max("evidence")).cast("int")})
+                                   "vote": F.when(F.array_min("evidence") < F.array_max("evidence"),  # else no evidence
+                                                  F.array_position("evidence", F.array_max("evidence")).cast("int"))})
     priors = materialise(_host_priors(placed, n), f"{folder}/priors")
     final = placed.join(priors, "host").withColumn("total", add(F.col("evidence"), F.transform("prior", lambda p: F.log(p))))
     top = F.array_max("total")
@@ -93,7 +94,7 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
 
 def _host_priors(placed: DataFrame, n: int) -> DataFrame:
     """(host, prior): each host's distribution of languages, smoothed by its parent's and that by everyone's."""
-    votes = [F.sum((F.col("vote") == i + 1).cast("double")).alias(f"v{i}") for i in range(n)]
+    votes = [F.sum(F.col("vote").eqNullSafe(i + 1).cast("double")).alias(f"v{i}") for i in range(n)]
     hosts = placed.groupBy("host", "parent").agg(*votes)
     again = [F.sum(f"v{i}").alias(f"p{i}") for i in range(n)]
     parents = hosts.groupBy("parent").agg(*again)

@@ -17,7 +17,7 @@ from servstar.llm import (byte_bpe, chat_format, collocations, decontaminate, la
                           quality_rules, simhash_dedup, substring_dedup, vector_codes)
 from servstar.llm import token_files as binary_tokens
 from servstar.llm.personal_data import KINDS, find_personal_data, of_kind
-from servstar.session import materialise, scratch_folder
+from servstar.session import materialise, scratch_folder, shuffles_freed
 from servstar.sources.tables import table_path
 
 
@@ -77,8 +77,10 @@ def token_files(spark: SparkSession, tables_dir: str, vocabulary_dir: str | None
     with open(_vocabulary("word_bpe_49k.json", vocabulary_dir), encoding="utf-8") as file:
         vocabulary = file.read()
     folder = scratch_folder(spark, "token-files")
-    tokens = materialise(binary_tokens.tokenize(_table(spark, tables_dir, "documents"), vocabulary), f"{folder}/tokens")
-    back = binary_tokens.read_token_files(binary_tokens.write_token_files(tokens, f"{folder}/files"))
+    with shuffles_freed(spark):
+        tokens = materialise(binary_tokens.tokenize(_table(spark, tables_dir, "documents"), vocabulary), f"{folder}/tokens")
+        files = binary_tokens.write_token_files(tokens, f"{folder}/files")
+    back = binary_tokens.read_token_files(files)
     return back.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servstar.functions.time import key_date, time_attributes
-from servstar.operators import (approx, checks, customers, dimensions, fact, generate, graph, kpis,
+from servstar.operators import (approx, checks, concurrency, customers, demand, dimensions, fact, generate, graph, kpis,
                                 models, ordering, planning, restatement, revenue, staff, versions)
 from servstar.plans import incremental, kpi_refresh, standardise, star_refresh, views, warehouse
 from servstar.plans.store import StarStore
@@ -454,6 +454,20 @@ def operator_zone_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             staff.operator_history_scd2(t.variazioni_operatori))
 
 
+def peak_services_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return concurrency.peak_services_by_zone(fact.fact_with_time(t.richieste),
+                                             staff.operator_history_scd2(t.variazioni_operatori))
+
+
+def rebooking_after_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.rebooking_after_cancellation(_star(spark, tables_dir, fornitori=True, time=False, keep_time=True))
+
+
+def supplier_demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.supplier_demand_shifts(_facts(spark, tables_dir))
+
+
 def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.category_cross_sell(_star(spark, tables_dir, fornitori=True, time=False))
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 
 from servstar import jobs
-from servstar.operators import approx, checks, ordering, customers, dimensions, fact, kpis, planning, restatement, revenue, staff, versions
+from servstar.operators import approx, checks, concurrency, ordering, customers, demand, dimensions, fact, kpis, planning, restatement, revenue, staff, versions
 from servstar.plans import standardise
 from tests.compare import assert_same
 from tests.conftest import tables_dir
 
 CASES = {
+    "peak_services_by_zone": (jobs.peak_services_by_zone, concurrency.PEAK_SERVICES_BY_ZONE_SQL),
+    "rebooking_after_cancellation": (jobs.rebooking_after_cancellation, demand.REBOOKING_AFTER_CANCELLATION_SQL),
+    "supplier_demand_shifts": (jobs.supplier_demand_shifts, demand.SUPPLIER_DEMAND_SHIFTS_SQL),
     "open_requests_by_day": (jobs.open_requests_by_day, restatement.OPEN_REQUESTS_BY_DAY_SQL),
     "revenue_restatement_by_month": (jobs.revenue_restatement_by_month, restatement.REVENUE_RESTATEMENT_BY_MONTH_SQL),
     "standardise_inputs": (jobs.standardise_inputs, standardise.STANDARDISE_INPUTS_SQL),

@@ -160,7 +160,8 @@ def kpi_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_cube(_star(spark, tables_dir, True, True, True, time=False))
+    t = RawTables(spark, tables_dir)
+    return kpis.kpi_cube(fact.fact_requests(t.richieste), {"clienti": t.clienti, "fornitori": t.fornitori, "operatori": t.operatori})
 
 
 # Key checks and data quality
@@ -221,8 +222,8 @@ def requests_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.top_customers_by_revenue(
-        _star(spark, tables_dir, clienti=True, time=False))
+    t = RawTables(spark, tables_dir)
+    return customers.top_customers_by_revenue(fact.fact_requests(t.richieste), t.clienti)
 
 
 # Revenue, status and supplier reports
@@ -426,7 +427,8 @@ def supplier_customer_components(spark: SparkSession, tables_dir: str) -> DataFr
 # Further reports
 
 def kpi_by_signup_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.kpi_by_signup_cohort(_star(spark, tables_dir, clienti=True, time=False))
+    t = RawTables(spark, tables_dir)
+    return customers.kpi_by_signup_cohort(fact.fact_requests(t.richieste), t.clienti)
 
 
 def request_closing_times(spark: SparkSession, tables_dir: str) -> DataFrame:

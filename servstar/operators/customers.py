@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from servstar.functions.numbers import as_money, round_money, rounded_ratio
 from servstar.functions.time import key_date, whole_minutes_between
-from servstar.operators.kpis import completed_amount, is_completed
+from servstar.operators.dimensions import dimension_lookup
+from servstar.operators.kpis import completed_amount, is_completed, kpi_by_attributes
 from servstar.operators.windows import previous_in_group
 
 
@@ -127,15 +128,17 @@ def requests_before_signup(star: DataFrame) -> DataFrame:
                     F.datediff(F.col("data_iscrizione"), day).alias("giorni_prima")))
 
 
-def top_customers_by_revenue(star: DataFrame, per_zone: int = 5) -> DataFrame:
+def top_customers_by_revenue(facts: DataFrame, clienti: DataFrame, per_zone: int = 5) -> DataFrame:
     """The ``per_zone`` customers with the highest completed revenue in each zone.
 
-    Ties go to the lower customer id. The rank filter is planned as a
+    Ties go to the lower customer id. Revenue is added up per customer before the
+    join, so a hot customer reaches it as one row. The rank filter is planned as a
     per-partition limit before the shuffle, so each zone sends only its
     local leaders across the network.
     """
-    per = star.where(F.col("cliente_id").isNotNull()).groupBy("zona", "cliente_id").agg(
+    per = facts.where(F.col("cliente_id").isNotNull()).groupBy("cliente_id").agg(
         F.coalesce(F.sum(completed_amount()), as_money(F.lit(0.0))).alias("_rev"))
+    per = dimension_lookup(per, clienti, "clienti")
     w = Window.partitionBy("zona").orderBy(F.col("_rev").desc(), F.col("cliente_id").asc())
     ranked = per.withColumn("posizione", F.row_number().over(w)).where(F.col("posizione") <= per_zone)
     return ranked.select("zona", F.col("posizione").cast("int"), "cliente_id",
@@ -222,15 +225,14 @@ TOP_CUSTOMERS_BY_REVENUE_SQL = _sql(f"""SELECT zona, posizione, cliente_id,
 WHERE posizione <= 5""")
 
 
-def kpi_by_signup_cohort(star: DataFrame) -> DataFrame:
+def kpi_by_signup_cohort(facts: DataFrame, clienti: DataFrame) -> DataFrame:
     """The four KPIs per customer sign-up month (``coorte``, NULL when unknown).
 
     Shows whether customers who joined recently spend and return like older
     ones; retention is counted within each cohort.
     """
-    from servstar.operators.kpis import kpi_slices
-    cohorts = star.withColumn("coorte", F.trunc("data_iscrizione", "month"))
-    return kpi_slices(cohorts, ["coorte"])
+    months = clienti.withColumn("data_iscrizione", F.trunc("data_iscrizione", "month"))
+    return kpi_by_attributes(facts, {"clienti": months}, ["data_iscrizione"]).withColumnRenamed("data_iscrizione", "coorte")
 
 
 def _cohort_sql() -> str:

@@ -84,13 +84,16 @@ def kpi_by_attributes(facts: DataFrame, dims: dict[str, DataFrame], by: Sequence
     Requests are first counted per combination of keys. A customer with a third
     of all rows thus reaches the joins as few rows, and no task gets them all.
     """
+    return _finish(_per_customer_by(facts, dims, by), by)
+
+
+def _per_customer_by(facts: DataFrame, dims: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
     keys = [DIMENSIONS[name][0] for name in dims if name != "clienti"]
     own = [column for column in by if column in facts.columns and column not in keys]
     counted = _per_customer(facts, [*keys, *own])
     for name, dim in dims.items():
         counted = dimension_lookup(counted, dim, name)
-    per_customer = counted.groupBy(*by, "cliente_id").agg(*[F.sum(c).alias(c) for c in ("_n", "_rev", "_min_sum", "_min_n")])
-    return _finish(per_customer, by)
+    return counted.groupBy(*by, "cliente_id").agg(*[F.sum(c).alias(c) for c in ("_n", "_rev", "_min_sum", "_min_n")])
 
 
 def kpi_summary(facts: DataFrame) -> DataFrame:
@@ -149,17 +152,17 @@ def format_kpis(summary: DataFrame) -> DataFrame:
         .alias("testo_fidelizzazione"))
 
 
-def kpi_cube(star: DataFrame, attributes: Sequence[str] = ("zona", "categoria_servizio",
-                                                           "tipo_attivita")) -> DataFrame:
+def kpi_cube(facts: DataFrame, dims: dict[str, DataFrame],
+             attributes: Sequence[str] = ("zona", "categoria_servizio", "tipo_attivita")) -> DataFrame:
     """The four KPIs for every subset of ``attributes``, grand total included.
 
     ``livello`` is a bit mask of the kept attributes (the first attribute is
     the highest bit), so 0 is the grand total. The fact is reduced to one
-    row per (attributes, customer) before the grouping sets expand it, and
-    the customer is part of every set so retention stays exact per cell.
+    row per combination of keys before it joins ``dims``, and to one per
+    (attributes, customer) before the grouping sets expand it; the customer is part of every set so retention stays exact per cell.
     """
     attrs = list(attributes)
-    partial = _per_customer(star, attrs)
+    partial = _per_customer_by(facts, dims, attrs)
     subsets = [[a for i, a in enumerate(attrs) if mask >> (len(attrs) - 1 - i) & 1]
                for mask in range(2 ** len(attrs))]
     expanded = partial.groupingSets([[*s, "cliente_id"] for s in subsets], *attrs, "cliente_id").agg(

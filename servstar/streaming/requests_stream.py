@@ -17,13 +17,16 @@ same rows, and a batch counts only once its id is in the commit log, which
 is appended after its folder is complete. Per micro-batch the work is
 proportional to the batch, not to the state.
 
-The stored fact is the latest committed row of each request across change
-batches; results (fact, KPIs, hourly counts) come from it through the batch
+Every :data:`BATCHES_PER_BASE` batches the older ones are folded into a base, so a
+read touches the newest base and the few batches after it, however long the stream
+has run. The stored fact is each request's last record in those; results (fact, KPIs, hourly counts) come from it through the batch
 operators, so a streaming result equals the batch result over the same records.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +44,14 @@ from servstar.schemas import RICHIESTE
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+#: Batches that may follow a base before they are folded into a new one.
+BATCHES_PER_BASE = 50
+
+
+def _last_records(rows: DataFrame) -> DataFrame:
+    return keep_last(rows.select(*RECORD_COLUMNS), ["richiesta_id"], ["ricevuto_il"], VERSION_TIE_BREAK)
+
+
 class StreamStore:
     """Folders of one streaming load: per-batch changes and records, and the commit log."""
 
@@ -59,14 +70,40 @@ class StreamStore:
         base = f"{self.root}/records"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
+    def bases_path(self, kind: str) -> str:
+        return f"{self.root}/_bases_{kind}"
+
     def _commit(self, spark: SparkSession, kind: str, batch_id: int) -> None:
         spark.createDataFrame([(batch_id,)], "batch_id long") \
             .write.mode("append").parquet(self.commits_path(kind))
-
-    def committed(self, spark: SparkSession, kind: str) -> DataFrame | None:
-        """Committed batch ids of one kind (``changes`` or ``records``), or None."""
-        log = read_if_present(spark, self.commits_path(kind))
-        return None if log is None else log.select(F.col("batch_id").alias("batch")).distinct()
+        self._fold(spark, kind)
+
+    def folders(self, spark: SparkSession, kind: str) -> list[str]:
+        """What a reader of ``changes`` or ``records`` needs: the newest base, then the batches committed after it."""
+        bases = read_if_present(spark, self.bases_path(kind))
+        base = None if bases is None else bases.orderBy(F.desc("until"), "folder").first()
+        commits = read_if_present(spark, self.commits_path(kind))
+        if commits is not None and base is not None:
+            commits = commits.where(F.col("batch_id") > base.until)
+        batches = [] if commits is None else sorted(r.batch_id for r in commits.distinct().collect())
+        return ([base.folder] if base else []) + [f"{kind}/batch={batch}" for batch in batches]
+
+    def _read(self, spark: SparkSession, kind: str) -> DataFrame:
+        """The last record of each request, or all distinct records, of everything committed."""
+        folders = self.folders(spark, kind)
+        if not folders:
+            return spark.createDataFrame([], RICHIESTE)
+        rows = spark.read.schema(RICHIESTE).parquet(*[f"{self.root}/{folder}" for folder in folders]).select(*RECORD_COLUMNS)
+        return _last_records(rows) if kind == "changes" else rows.distinct()
+
+    def _fold(self, spark: SparkSession, kind: str) -> None:
+        """Write a new base once enough batches followed the last one; it counts when its log row is written."""
+        batches = [folder for folder in self.folders(spark, kind) if "/batch=" in folder]
+        if len(batches) >= BATCHES_PER_BASE:
+            until = int(batches[-1].split("=")[1])
+            folder = f"{kind}_bases/{until}-{uuid.uuid4().hex}"
+            self._read(spark, kind).write.parquet(f"{self.root}/{folder}")
+            spark.createDataFrame([(folder, until)], "folder string, until long").write.mode("append").parquet(self.bases_path(kind))
 
     def apply_changes(self, changed: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` of the current-record query: store the changed requests."""
@@ -81,21 +118,12 @@ class StreamStore:
         self._commit(records.sparkSession, "records", batch_id)
 
     def current_records(self, spark: SparkSession) -> DataFrame:
-        """Each request's current record: its row in the latest committed change batch."""
-        done = self.committed(spark, "changes")
-        if done is None:
-            return spark.createDataFrame([], RICHIESTE)
-        changes = spark.read.parquet(self.changes_path()).join(F.broadcast(done), "batch", "left_semi")
-        latest = keep_last(changes, ["richiesta_id"], ["batch"], [])
-        return latest.select(*RECORD_COLUMNS)
+        """Each request's current record."""
+        return self._read(spark, "changes")
 
     def all_records(self, spark: SparkSession) -> DataFrame:
-        """Every distinct record of the committed landing batches."""
-        done = self.committed(spark, "records")
-        if done is None:
-            return spark.createDataFrame([], RICHIESTE)
-        recs = spark.read.parquet(self.records_path()).join(F.broadcast(done), "batch", "left_semi")
-        return recs.select(*RECORD_COLUMNS).distinct()
+        """Every distinct record received."""
+        return self._read(spark, "records")
 
 
 def read_request_stream(spark: SparkSession, source_dir: str,

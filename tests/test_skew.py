@@ -120,3 +120,28 @@ def test_current_record_of_a_hot_request(spark):
         if r[0] not in best or rank(r) > rank(best[r[0]]):
             best[r[0]] = r
     assert got == {k: (*v, counts[k]) for k, v in best.items()}
+
+
+def test_join_splits_a_hot_customer(spark, scratch_dir):
+    """Several tasks share the rows of one customer when a dimension is too large to broadcast."""
+    from servstar.operators.dimensions import dimension_lookup
+    from servstar.schemas import CLIENTI
+    # requests and customers made up for the test: CLI_0 has most requests
+    rows = spark.range(400_000).selectExpr("IF(id % 4 = 0, concat('CLI_', id % 1000), 'CLI_0') AS cliente_id", "sha2(string(id), 256) AS nota")
+    rows.write.parquet(f"{scratch_dir}/requests")
+    clienti = spark.createDataFrame([(f"CLI_{i}", "Sud", None) for i in range(1000)], CLIENTI)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = dimension_lookup(spark.read.parquet(f"{scratch_dir}/requests"), clienti)
+        joined.write.format("noop").mode("overwrite").save()
+        count = joined.where("zona = 'Sud'")
+        assert len(count.collect()) == 400_000
+        assert "skew=true" in count._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -375,6 +375,13 @@ def refresh_published_star(spark: SparkSession, tables_dir: str, warehouse_dir:
                                                t.operatori, t.richieste)
 
 
+def refresh_star_with_checks(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh the published star with sound requests only; return what each arrival day held back and released."""
+    t = RawTables(spark, tables_dir)
+    return star_refresh.refresh_star_with_checks(spark, _scratch(spark, warehouse_dir, "warehouse"), t.clienti, t.fornitori,
+                                                 t.operatori, t.richieste)
+
+
 def refresh_kpi_tables(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Bring the stored KPI tables up to date with the request feed; return every day's KPIs per zone."""
     t = RawTables(spark, tables_dir)

@@ -19,7 +19,9 @@ from servstar.operators.fact import FACT_COLUMNS
 from servstar.operators.kpis import COMPLETED
 from servstar.plans.daily import Arrivals, largest_per_day, pending_loads, running, summed
 from servstar.plans.store import StarStore
-from servstar.schemas import STAR_SCHEMAS
+from servstar.plans.warehouse import request_reasons, split_dimension
+from servstar.schemas import RAW_SCHEMAS, STAR_SCHEMAS
+from servstar.sources.tables import conform
 
 #: The part of the fact for requests without a readable time.
 NO_MONTH = "senza"
@@ -31,14 +33,13 @@ def _month(tempo_id: str):
 
 def _replace_months(load, arrivals: Arrivals) -> None:
     """Write the months of the fact that the touched requests were in or are in now."""
-    now, before = arrivals.current(1), arrivals.current(-1)
-    months = [row[0] for row in now.union(before).select(_month("tempo_id")).distinct().collect()]
-    rows = now.select(*FACT_COLUMNS)
+    months = [row[0] for row in arrivals.published().select(_month("dopo.tempo_id")).distinct().collect()]
+    rows = arrivals.published().where("segno = 1").select("richiesta_id", "dopo.*")
     parts = {part: folder for part, folder in load.store.parts().get("fact_richieste", {}).items() if part in months}
     if parts:
         stored = load.store.spark.read.schema(STAR_SCHEMAS["fact_richieste"]).parquet(
             *[f"{load.store.root}/{folder}" for folder in parts.values()])
-        rows = stored.join(now.select("richiesta_id"), "richiesta_id", "left_anti").select(*FACT_COLUMNS).unionByName(rows)
+        rows = stored.join(arrivals.touched().select("richiesta_id"), "richiesta_id", "left_anti").select(*FACT_COLUMNS).unionByName(rows)
     load.replace_parts("fact_richieste", rows.withColumn("mese", _month("tempo_id")), "mese", months)
 
 
@@ -47,7 +48,7 @@ def _replace_hours(load, arrivals: Arrivals) -> None:
     def merged(rows: DataFrame) -> DataFrame:
         return summed(rows, "tempo_id", "istante").where("richieste != 0")
 
-    moved = arrivals.changes.where("ultimo").select("dopo.tempo_id", "istante", F.col("segno").cast("long").alias("richieste"))
+    moved = arrivals.published().select("dopo.tempo_id", "istante", F.col("segno").cast("long").alias("richieste"))
     known = "orari" in load.store.parts()
     times = load.add("orari", merged(moved), merged)
     if known:
@@ -99,3 +100,52 @@ def refresh_published_star(spark: SparkSession, root: str, clienti: DataFrame, f
             load.replace(f"dim_{name}", resolve_dimension(rows, name), STAR_SCHEMAS[f"dim_{name}"])
         load.publish()
     return refresh_log(store)
+
+
+def _gate_account(changes: DataFrame) -> DataFrame:
+    """How many requests each arrival day had accepted, held back and released, as signed numbers."""
+    held, was_held = F.col("motivi") != "", F.coalesce(F.col("motivi_prima") != "", F.lit(False))
+    known = F.col("motivi_prima").isNotNull()
+    signed = {"accettate": (~held).cast("int") - (known & ~was_held).cast("int"),
+              "trattenute": held.cast("int") - was_held.cast("int"), "nuove_trattenute": (held & ~was_held).cast("int"),
+              "ritirate": (held & known & ~was_held).cast("int"), "rilasciate": (~held & was_held).cast("int")}
+    return changes.groupBy("giorno_arrivo").agg(*[F.sum(F.col("segno") * value).alias(name) for name, value in signed.items()])
+
+
+def gate_log(store: StarStore) -> DataFrame:
+    """One row per arrival day: requests accepted and held after it, and those newly held, withdrawn and released."""
+    account = summed(store.table("conto_controlli"), "giorno_arrivo")
+    return largest_per_day(store.table("giorni_arrivo")).join(account, "giorno_arrivo").select(
+        "giorno_arrivo", running("accettate").alias("accettate"), running("trattenute").alias("trattenute"),
+        "nuove_trattenute", "ritirate", "rilasciate")
+
+
+def refresh_star_with_checks(spark: SparkSession, root: str, clienti: DataFrame, fornitori: DataFrame, operatori: DataFrame,
+                             richieste: DataFrame, days_per_load: int | None = None, stop_after: int | None = None) -> DataFrame:
+    """The daily refresh behind the checks of the tolerant load; returns :func:`gate_log`.
+
+    A request whose current record fails a check is held back: it leaves the fact, if an
+    earlier version was there, and stands in ``quarantena`` with its reasons until a sound
+    version arrives. Keys are checked against the dimensions given now, for requests with
+    new records; start a new folder after dimensions were corrected.
+    """
+    store = StarStore(spark, root)
+    inputs = {"clienti": clienti, "fornitori": fornitori, "operatori": operatori}
+    split = {name: split_dimension(conform(rows, RAW_SCHEMAS[name]), name) for name, rows in inputs.items()}
+    for days in pending_loads(store, richieste, days_per_load)[:stop_after]:
+        load = store.start()
+        keys = [load.replace(f"dim_{name}", accepted, STAR_SCHEMAS[f"dim_{name}"]) for name, (accepted, _) in split.items()]
+        arrivals = Arrivals(load, richieste, days, lambda records: request_reasons(records, *keys))
+        _replace_months(load, arrivals)
+        _replace_hours(load, arrivals)
+        load.add("conto_controlli", _gate_account(arrivals.changes), lambda rows: summed(rows, "giorno_arrivo"))
+        held = arrivals.touched().where("motivi != ''").select(
+            F.lit("richieste").alias("tabella"), F.col("richiesta_id").alias("chiave"), "motivi")
+        if "quarantena" in store.parts():
+            touched = arrivals.touched().select(F.col("richiesta_id").alias("chiave"))
+            held = held.unionByName(store.table("quarantena").where("tabella = 'richieste'").join(touched, "chiave", "left_anti"))
+        for _, rejected in split.values():
+            held = held.unionByName(rejected)
+        load.replace("quarantena", held)
+        load.publish()
+    return gate_log(store)

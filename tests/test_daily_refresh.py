@@ -11,8 +11,9 @@ from servstar.operators import fact, kpis
 from servstar.operators.dimensions import dimension_lookup, resolve_dimension
 from servstar.plans import views
 from servstar.plans.kpi_refresh import refresh_kpi_tables
-from servstar.plans.star_refresh import refresh_log, refresh_published_star
+from servstar.plans.star_refresh import refresh_log, refresh_published_star, refresh_star_with_checks
 from servstar.plans.store import StarStore
+from servstar.plans.warehouse import build_warehouse_quarantine
 from servstar.schemas import RAW_SCHEMAS
 from servstar.sources.tables import RawTables
 from tests.conftest import tables_dir
@@ -110,3 +111,24 @@ def test_kpi_tables_equal_a_rebuild_after_each_day(spark, tables, earlier, scrat
         expected = kpis.kpi_slices(dimension_lookup(facts, tables.clienti), ["zona"])
         assert same(got.where(F.col("giorno_arrivo") == day).drop("giorno_arrivo"), expected)
     assert same(StarStore(spark, scratch_dir).table("kpi_zone"), expected)
+
+
+def test_star_with_checks_equals_the_tolerant_load(spark, tables, earlier, scratch_dir):
+    dims = tables.clienti, tables.fornitori, tables.operatori
+    refresh_star_with_checks(spark, scratch_dir, *dims, earlier)
+    log = refresh_star_with_checks(spark, scratch_dir, *dims, tables.richieste)
+    build_warehouse_quarantine(spark, *dims, tables.richieste, f"{scratch_dir}/whole")
+    got, expected = StarStore(spark, scratch_dir), StarStore(spark, f"{scratch_dir}/whole")
+    for name in ("fact_richieste", "dim_tempo", "dim_clienti", "dim_fornitori", "dim_operatori", "quarantena"):
+        assert same(got.table(name), expected.table(name)), name
+    # what each day held back and released follows from loads up to that day and the day before
+    day = dt.date(2025, 7, 9)
+    states = []
+    for last in (day - dt.timedelta(days=1), day):
+        root = f"{scratch_dir}/{last}"
+        held = build_warehouse_quarantine(spark, *dims, tables.richieste.where(F.to_date("ricevuto_il") <= last), root)
+        states.append(({r.richiesta_id for r in StarStore(spark, root).table("fact_richieste").collect()},
+                       {r.chiave for r in held.where("tabella = 'richieste'").collect()}))
+    (ok_before, held_before), (ok, held) = states
+    row = log.where(F.col("giorno_arrivo") == day).first()
+    assert tuple(row)[1:] == (len(ok), len(held), len(held - held_before), len(held & ok_before), len(held_before & ok))

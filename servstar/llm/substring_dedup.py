@@ -21,10 +21,11 @@ from difflib import SequenceMatcher
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servstar.session import materialise, scratch_folder
+from servstar.session import materialise, scratch_folder, shuffles_freed
 
 MIN_WORDS, SIMILARITY = 50, 0.8
 SHINGLE = 4
@@ -41,6 +42,8 @@ PART = 16
 CACHE_SIZE = 1_000_000
 #: Word runs or matches held at a time.
 CHUNK = 2_000_000
+#: Word runs that one task looks up, about. Partitions grow in number with the texts, not in size.
+PARTITION_RUNS = 2_000_000
 PACKED = "bucket int, h binary, doc binary, pos binary"
 FOUND = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(),
          "source_start": pa.int32(), "source_end": pa.int32(), "similarity": pa.float64()}
@@ -57,15 +60,31 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = scratch_folder(spark, "passages")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    words = materialise(texts.mapInArrow(_words, "doc_id bigint, words binary").distinct(), f"{folder}/words")
-    runs = words.mapInArrow(lambda batches: _runs(batches, buckets), PACKED)
-    held = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_first_holders, "doc_id bigint, source_id bigint, pos int")
-    pairs = materialise(held.repartition("doc_id").sortWithinPartitions("doc_id", "pos").mapInArrow(_partners, "doc_id bigint, source_id bigint"), f"{folder}/pairs")
+    with shuffles_freed(spark):
+        words = materialise(texts.mapInArrow(_words, "doc_id bigint, words binary").distinct(), f"{folder}/words")
+        size = words.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (2 * PARTITION_RUNS) + 1)
+        runs = words.mapInArrow(lambda batches: _runs(batches, 4 * partitions), PACKED)
+        held = runs.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(
+            _first_holders, "doc_id bigint, source_id bigint, pos int")
+        pairs = materialise(held.repartition("doc_id").sortWithinPartitions("doc_id", "pos").mapInArrow(
+            _partners, "doc_id bigint, source_id bigint"), f"{folder}/pairs")
+        return _compared(words, pairs, size, folder)
+
+
+def _compared(words: DataFrame, pairs: DataFrame, size: int, folder: str) -> DataFrame:
+    """The passages of all ``pairs``, found in rounds that each send about ``size`` bytes of words, once the corpus."""
+    spark = words.sparkSession
+    lengths = words.select("doc_id", F.octet_length("words").alias("n"))
+    rounds = (pairs.join(lengths, "doc_id").agg(F.sum("n")).first()[0] or 0) // max(size, 1) + 1
     sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
-    return pairs.join(words, "doc_id").join(sources, "source_id").select("doc_id", "words", "source_id", "source_words").mapInArrow(
-        _passages, "doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int, similarity double").distinct()
+    kinds = "doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int, similarity double"
+    for number in range(rounds):
+        own = pairs.where(F.pmod(F.xxhash64("doc_id", "source_id"), F.lit(rounds)) == number)
+        both = own.join(words, "doc_id").join(sources, "source_id").select("doc_id", "words", "source_id", "source_words")
+        both.mapInArrow(_passages, kinds).write.parquet(f"{folder}/passages/round={number}")
+    return spark.read.schema(kinds).parquet(*[f"{folder}/passages/round={number}" for number in range(rounds)]).distinct()
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +155,19 @@ def _runs_batch(held: list[tuple], buckets: int) -> pa.RecordBatch:
     bucket = (h >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     names, starts = np.unique(bucket[order], return_index=True)
-    columns = [h.astype("<u4")[order], doc[order].astype("<i8"), pos[order].astype("<i4")]
-    ends = [*starts[1:], len(bucket)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(names.astype(np.int32)), *[pa.array([c[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for c in columns]],
-        ["bucket", "h", "doc", "pos"])
+    h, doc, pos = h.astype("<u4")[order], doc[order], pos[order]
+    rows = [(h[a:b].tobytes(), _steps(doc[a:b]), _steps(pos[a:b])) for a, b in zip(starts, [*starts[1:], len(bucket)])]
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), *[pa.array(column, pa.binary()) for column in zip(*rows)]],
+                                      ["bucket", "h", "doc", "pos"])
+
+
+def _steps(numbers: np.ndarray) -> bytes:
+    """The differences between neighbours, compressed with all lowest bytes first."""
+    return zstandard.compress(np.diff(numbers, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _from_steps(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<i8").ravel())
 
 
 def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +175,14 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
     for _, group in itertools.groupby(rows, key=lambda row: row[0]):
         _, *columns = zip(*group)
-        h, doc, pos = (np.frombuffer(b"".join(c), kind) for c, kind in zip(columns, ("<u4", "<i8", "<i4")))
+        h = np.frombuffer(b"".join(columns[0]), "<u4")
+        doc, pos = (np.concatenate([_from_steps(packed) for packed in column]) for column in columns[1:])
         order = np.argsort(h, kind="stable")
         h, doc, pos = h[order], doc[order], pos[order]
         starts = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
         first = np.repeat(np.minimum.reduceat(doc, starts), np.diff([*starts, len(h)]))
         later = first < doc
-        yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(first[later]), pa.array(pos[later])], ["doc_id", "source_id", "pos"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(first[later]), pa.array(pos[later].astype(np.int32))], ["doc_id", "source_id", "pos"])
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

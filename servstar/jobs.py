@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from servstar.functions.time import key_date, time_attributes
 from servstar.operators import (approx, checks, concurrency, customers, demand, dimensions, fact, generate, graph, kpis,
-                                models, ordering, planning, restatement, revenue, staff, versions)
-from servstar.plans import incremental, kpi_refresh, standardise, star_refresh, views, warehouse
+                                models, ordering, planning, recommendations, restatement, revenue, staff, versions)
+from servstar.plans import history_refresh, incremental, kpi_refresh, standardise, star_refresh, views, warehouse
 from servstar.plans.store import StarStore
 from servstar.schemas import RAW_SCHEMAS, STAR_SCHEMAS
 from servstar.session import scratch_folder
@@ -388,6 +388,13 @@ def refresh_kpi_tables(spark: SparkSession, tables_dir: str, state_dir: str | No
     return kpi_refresh.refresh_kpi_tables(spark, _scratch(spark, state_dir, "kpi-tables"), t.clienti, t.richieste)
 
 
+def refresh_operator_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring the operator history and the requests' zones and tiers up to date; return what each registration date changed."""
+    t = RawTables(spark, tables_dir)
+    return history_refresh.refresh_operator_history(spark, _scratch(spark, state_dir, "operator-history"),
+                                                    t.variazioni_operatori, t.richieste)
+
+
 # Synthetic data
 
 def generate_requests_from_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,6 +434,11 @@ def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.daily_demand_forecast(models.daily_requests_by_zone(star))
 
 
+def supplier_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RawTables(spark, tables_dir)
+    return recommendations.supplier_recommendations(fact.fact_requests(t.richieste), t.clienti)
+
+
 def supplier_customer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.supplier_customer_components(_facts(spark, tables_dir))
 

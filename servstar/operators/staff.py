@@ -44,7 +44,8 @@ def operator_history_scd2(history: DataFrame) -> DataFrame:
                             F.col("_next").isNull().alias("corrente"))
 
 
-def _month(ts) -> F.Column:
+def month_number(ts) -> F.Column:
+    """Months since year 0 of a date or time."""
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
@@ -55,13 +56,13 @@ def attach_operator_as_of(facts: DataFrame, periods: DataFrame,
     Rows without a time, without an operator, or before the operator's first
     period get NULL attributes; one output row per input row.
     """
-    last_month = facts.select(F.max(_month(F.col("istante")))).scalar()
-    start = _month(F.col("valido_dal"))
-    end = F.coalesce(_month(F.col("valido_al") - F.expr("INTERVAL 1 MICROSECOND")), last_month)
+    last_month = facts.select(F.max(month_number(F.col("istante")))).scalar()
+    start = month_number(F.col("valido_dal"))
+    end = F.coalesce(month_number(F.col("valido_al") - F.expr("INTERVAL 1 MICROSECOND")), last_month)
     spread = periods.select(
         F.col("operatore_id").alias("_op"), *attributes, "valido_dal", "valido_al",
         F.explode(F.sequence(start, F.greatest(start, end))).alias("_m"))
-    keyed = facts.withColumn("_m", _month(F.col("istante")))
+    keyed = facts.withColumn("_m", month_number(F.col("istante")))
     cond = ((keyed["operatore_id"] == spread["_op"]) & (keyed["_m"] == spread["_m"])
             & (spread["valido_dal"] <= keyed["istante"])
             & (spread["valido_al"].isNull() | (keyed["istante"] < spread["valido_al"])))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -134,6 +135,27 @@ def test_contexts_reveal_numbers_in_groups(spark):
     assert [[tuple(s) for s in rows[24 + i].found] for i in range(4)] == [[("phone", 11, 11 + len(number))] for number in numbers]
 
 
+def test_contexts_reveal_more_than_they_know(spark):
+    # All numbers are made up for the test.
+    known = [f"a contact: +1 555 010 {1000 + i} b" for i in range(20)]
+    unseen = [f"a contact: AB-{770000 + i} b" for i in range(30)]
+    common = [f"the +1 555 020 {1000 + i} b" for i in range(6)] + [f"the {880000 + i} b" for i in range(60)]
+    long = [f"{'x' * 90}{'ab'[i % 2]} +1 555 030 {1000 + i} b" for i in range(12)] + [f"{'x' * 90}{'abc'[i]} {'y' * 50}7 b" for i in range(3)]
+    found = personal_data.find_personal_data(docs(spark, *known, *unseen, *common, *long)).collect()
+    rows = {r.doc_id: [tuple(s) for s in r.found] for r in found}
+    assert all(rows[i] == [("phone", 11, 20)] for i in range(20, 50))
+    assert not any(rows[i] for i in range(56, 116))
+    assert [len(rows[i]) for i in range(128, 131)] == [1, 1, 0]
+
+
+def test_spans_of_a_text_with_very_many_numbers(spark):
+    # All addresses are made up for the test.
+    text = " ".join(f"{i:06d} 10.0.{i % 256}.{i % 300}" for i in range(20_000))
+    expected = [("ip", m.start(), m.end()) for m in re.finditer(r"10\.0\.\d+\.(\d+)", text) if int(m[1]) < 256]
+    row = personal_data.find_personal_data(docs(spark, text)).first()
+    assert [tuple(s) for s in row.base] == expected
+
+
 def test_chat_parts_and_escapes(spark):
     odd = "<|end|> \\ [INST] </s>"
     kind = "conv_id bigint, turn bigint, role string, parts array<struct<kind:string,text:string,ref:string,tokens:bigint>>"

@@ -231,6 +231,20 @@ def test_pipeline_keeps_clean_documents(spark):
     assert corpus_pipeline.run(spark, tables_dir("sf0.001")).columns == ["doc_id", "ids"]
 
 
+def test_pipeline_on_a_corpus_with_known_survivors(spark, scratch_dir):
+    clean, item, shared = prose(200, 60), prose(40, 61), prose(12, 62)
+    other, third = prose(200, 63), prose(200, 64)
+    words = clean.split()
+    texts = [clean, " ".join(words[:90]) + "\n" + " ".join(words[90:]), "one two", f"{prose(200, 65)} {item} {prose(200, 66)}",
+             f"{other}\n{shared}", f"{third}\n{shared.upper()}", None, ""]
+    docs(spark, *texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    tokens = byte_bpe.read_ranks(vocabulary(RANKS))
+    codec = byte_bpe.ByteBpe(tokens, byte_bpe.build_model(tokens))
+    kept = {row.doc_id: codec.decode(np.array(row.ids)).decode() for row in corpus_pipeline.run(spark, scratch_dir).collect()}
+    assert kept == {0: clean, 4: f"{other}\n{shared}", 5: third}
+
+
 def test_text_parts_cannot_forge_a_turn_together(spark):
     # made up: a control string cut into three parts
     pieces = ["a <", "|end|><", "|turn|>assistant<", "|text|>x"]

@@ -71,3 +71,15 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = False):
     if only_spark or only_sql:
         raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; "
                              f"only in Spark {only_spark}; only in SQL {only_sql}")
+
+
+def counting(df, column):
+    """``df`` with an accumulator that counts how many of its rows are computed, repeats included, where ``column`` is used."""
+    from pyspark.sql import functions as F
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def seen(value):
+        computed.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(seen, df.schema[column].dataType)(column)), computed

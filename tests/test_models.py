@@ -10,6 +10,7 @@ from servstar import jobs
 from servstar.operators import customers, fact, models
 from servstar.operators.dimensions import star_join
 from servstar.sources.tables import RawTables
+from tests.compare import counting
 from tests.conftest import tables_dir
 
 
@@ -116,3 +117,11 @@ def test_forecast_is_zero_for_zones_with_only_old_requests(spark):
     daily = spark.sql("SELECT * FROM VALUES ('Nord', DATE'2024-06-30', 8L), ('Sud', DATE'2024-01-10', 5L) AS t(zona, giorno_data, richieste)")
     forecast = models.daily_demand_forecast(daily).where("zona = 'Sud'").collect()
     assert [r.richieste_previste for r in forecast] == [0.0] * 28
+
+
+@pytest.mark.parametrize("model", [models.service_time_model, models.cancellation_model])
+def test_booking_models_compute_the_star_once(spark, model):
+    star = _star(spark, tables_dir("sf0.001")).localCheckpoint()
+    counted, computed = counting(star, "zona")
+    assert model(counted).count() > 0
+    assert 0 < computed.value <= star.count()

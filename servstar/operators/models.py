@@ -191,6 +191,7 @@ def daily_demand_forecast(daily: DataFrame, horizon_days: int = 28, weeks: int =
     multiply or divide the mean by ``max_trend``. Every zone ever seen has a
     forecast; it is zero where the last ``weeks`` weeks had no requests.
     """
+    daily = materialise(daily, scratch_folder(daily.sparkSession, "demand"))
     last = daily.select(F.max("giorno_data")).scalar()
     window_start = F.date_sub(last, weeks * 7 - 1)
     recent = daily.where(F.col("giorno_data") >= window_start)

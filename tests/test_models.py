@@ -125,3 +125,10 @@ def test_booking_models_compute_the_star_once(spark, model):
     counted, computed = counting(star, "zona")
     assert model(counted).count() > 0
     assert 0 < computed.value <= star.count()
+
+
+def test_forecast_computes_the_daily_counts_once(spark):
+    daily = models.daily_requests_by_zone(_star(spark, tables_dir("sf0.001"))).localCheckpoint()
+    counted, computed = counting(daily, "zona")
+    assert models.daily_demand_forecast(counted).count() > 0
+    assert 0 < computed.value <= daily.count()

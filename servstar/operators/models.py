@@ -164,7 +164,8 @@ def churn_model(facts: DataFrame, horizon_days: int = 90) -> DataFrame:
     before the end of the data. The fitted logistic model then scores every
     customer's full history as of the latest request.
     """
-    timed = facts.where(F.col("cliente_id").isNotNull() & F.col("istante").isNotNull())
+    timed = materialise(facts.where(F.col("cliente_id").isNotNull() & F.col("istante").isNotNull()).select(
+        "cliente_id", "istante", "stato", "importo"), scratch_folder(facts.sparkSession, "churn"))
     end = timed.select(F.max("istante")).scalar()
     cutoff = end - F.make_dt_interval(F.lit(horizon_days))
     train = _history_features(timed, cutoff)

@@ -127,6 +127,13 @@ def test_booking_models_compute_the_star_once(spark, model):
     assert 0 < computed.value <= star.count()
 
 
+def test_churn_model_computes_the_facts_once(spark):
+    facts = fact.fact_with_time(RawTables(spark, tables_dir("sf0.001")).richieste).localCheckpoint()
+    counted, computed = counting(facts, "stato")
+    assert models.churn_model(counted).count() > 0
+    assert 0 < computed.value <= facts.count()
+
+
 def test_forecast_computes_the_daily_counts_once(spark):
     daily = models.daily_requests_by_zone(_star(spark, tables_dir("sf0.001"))).localCheckpoint()
     counted, computed = counting(daily, "zona")

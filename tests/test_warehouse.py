@@ -13,7 +13,8 @@ from servstar.operators import fact, kpis
 from servstar.plans import incremental, views, warehouse
 from servstar.plans.store import StarStore
 from servstar.schemas import CLIENTI, FORNITORI, OPERATORI, RICHIESTE
-from tests.compare import assert_same
+from servstar.sources.tables import RawTables
+from tests.compare import assert_same, counting
 from tests.conftest import tables_dir
 
 # The golden example, made up for the test: eight requests with a null customer,
@@ -234,3 +235,10 @@ def test_operators_run_on_the_stored_star(spark, scratch_dir):
                      store.table("dim_fornitori"), store.table("dim_operatori"))
     got = {r.zona: tuple(r)[1:] for r in kpis.kpi_slices(star, ["zona"]).collect()}
     assert got["Centro"] == (3, 150.25, 50.0, 50.0) and got[None] == (2, -10.0, None, 100.0)
+
+
+def test_loads_pick_current_records_once(spark, scratch_dir):
+    t = RawTables(spark, tables_dir("sf0.001"))
+    counted, computed = counting(t.richieste.localCheckpoint(), "stato")
+    warehouse.build_warehouse_quarantine(spark, t.clienti, t.fornitori, t.operatori, counted, scratch_dir)
+    assert 0 < computed.value <= t.richieste.count()

@@ -93,9 +93,25 @@ def _per_customer_by(facts: DataFrame, dims: dict[str, DataFrame], by: Sequence[
     counted = _per_customer(facts, [*keys, *own])
     for name, dim in dims.items():
         counted = dimension_lookup(counted, dim, name)
+    return _added_up(counted, by)
+
+
+def _added_up(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     return counted.groupBy(*by, "cliente_id").agg(*[F.sum(c).alias(c) for c in ("_n", "_rev", "_min_sum", "_min_n")])
 
 
+def kpi_by_each(facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The four KPIs per value of each of ``attributes`` on its own: attributo (its name), valore and the KPIs.
+
+    Requests are counted per customer and attributes and dealt out by customer
+    before each row counts once per attribute, so those copies are never sent.
+    """
+    counted = _per_customer(facts, attributes).repartition("cliente_id")
+    each = counted.select("cliente_id", "_n", "_rev", "_min_sum", "_min_n", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("attributo"), F.col(name).alias("valore")) for name in attributes])))
+    return _finish(_added_up(each, ["attributo", "valore"]), ["attributo", "valore"])
+
+
 def kpi_summary(facts: DataFrame) -> DataFrame:
     """All four KPIs in one row, from a single scan of the fact."""
     return kpi_slices(facts, ())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servstar.operators.dimensions import star_join
-from servstar.operators.kpis import kpi_defaults, kpi_slices, kpi_summary
+from servstar.operators.kpis import kpi_by_each, kpi_defaults, kpi_summary
 from servstar.plans.store import StarStore
 from servstar.session import materialise, scratch_folder
 
@@ -132,6 +132,4 @@ def report_from_published_star(spark: SparkSession, store: StarStore) -> DataFra
     star = materialise(star.join(times, "tempo_id", "left").select(*facts.columns, *REPORT_ATTRIBUTES),
                        scratch_folder(spark, "report"))
     total = kpi_summary(star).select(F.lit("totale").alias("attributo"), F.lit(None).cast("string").alias("valore"), "*")
-    each = star.select("*", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("attributo"), F.col(name).alias("valore")) for name in REPORT_ATTRIBUTES])))
-    return total.unionByName(kpi_slices(each, ["attributo", "valore"]))
+    return total.unionByName(kpi_by_each(star, REPORT_ATTRIBUTES))

@@ -4,8 +4,7 @@ Features are known at booking time: customer zone, supplier category,
 operator tier, and the hour, weekday and month of the request. They are
 one-hot encoded (NULL is a category of its own) and the models fit by
 distributed optimisation, so training data is never gathered on one
-machine. Every step of a fit reads its rows again, so they are written once
-first, and requests alike in all features are fitted as one row with a weight. Unregularised models with an intercept reproduce the mean of the
+machine. Every step of a fit reads its rows again, so they are written once first. Unregularised models with an intercept reproduce the mean of the
 target on their training rows, which keeps the scores calibrated.
 """
 
@@ -49,13 +48,6 @@ def _booking_rows(rows: DataFrame) -> DataFrame:
     return materialise(kept, scratch_folder(rows.sparkSession, "model"))
 
 
-def _fitted_and_applied(estimator, rows: DataFrame, alike: DataFrame) -> DataFrame:
-    """``rows`` scored by a model fitted to ``alike``: their distinct features and labels with ``_n``, how many have them."""
-    encoder = Pipeline(stages=_encoder(BOOKING_FEATURES)).fit(rows)
-    model = estimator.setWeightCol("_n").fit(encoder.transform(alike))
-    return model.transform(encoder.transform(rows))
-
-
 def cancellation_training_rows(star: DataFrame) -> DataFrame:
     """Requests with a known status and time, labelled 1 when cancelled."""
     rows = star.where(F.col("stato").isin(VALID_STATUSES) & F.col("tempo_id").isNotNull())
@@ -65,9 +57,12 @@ def cancellation_training_rows(star: DataFrame) -> DataFrame:
 def cancellation_model(star: DataFrame) -> DataFrame:
     """Probability that each request ends cancelled, from booking-time attributes."""
     rows = _booking_rows(cancellation_training_rows(star))
+    encoder = Pipeline(stages=_encoder(BOOKING_FEATURES)).fit(rows)
+    # Requests alike in label and all features are one weighted row, whatever their number.
     alike = rows.groupBy("label", *[f"_{c}" for c in BOOKING_FEATURES]).agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    scored = _fitted_and_applied(
-        LogisticRegression(regParam=0.0, maxIter=100, tol=1e-8, standardization=False), rows, alike)
+    model = LogisticRegression(regParam=0.0, maxIter=100, tol=1e-8, standardization=False, weightCol="_n").fit(
+        encoder.transform(alike))
+    scored = model.transform(encoder.transform(rows))
     return scored.select("richiesta_id",
                          vector_to_array("probability")[1].alias("probabilita_annullamento"))
 
@@ -81,11 +76,9 @@ def service_time_training_rows(star: DataFrame) -> DataFrame:
 def service_time_model(star: DataFrame) -> DataFrame:
     """Expected service minutes of each completed request, by least squares."""
     rows = _booking_rows(service_time_training_rows(star))
-    # Least squares depend on the mean label of equal features only.
-    alike = rows.groupBy(*[f"_{c}" for c in BOOKING_FEATURES]).agg(
-        F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("_n"))
-    scored = _fitted_and_applied(LinearRegression(regParam=0.0, solver="normal"), rows, alike)
-    return scored.select("richiesta_id", F.col("prediction").alias("minuti_previsti"))
+    model = Pipeline(stages=_encoder(BOOKING_FEATURES) + [
+        LinearRegression(regParam=0.0, solver="normal")]).fit(rows)
+    return model.transform(rows).select("richiesta_id", F.col("prediction").alias("minuti_previsti"))
 
 
 def customer_segments_kmeans(customer_values: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

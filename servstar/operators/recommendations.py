@@ -23,36 +23,49 @@ def supplier_recommendations(facts: DataFrame, clienti: DataFrame, each: int = 5
     how many customers chose them there, mixed with their share everywhere. Customers without a zone, or of a very
     small one, get the overall ranking. A customer who has used all suppliers gets none, others as many as are left.
 
-    A free place in a ranking lies among the first ``each`` places or within ``each`` places of a used one. So
-    only these are looked at: no list of all suppliers per customer, and no task with all suppliers of a customer.
+    The free places sought lie among the first ``each`` and as many more as the customer has used suppliers. Each is one
+    of the first ``each`` places or within ``each`` places of a used one. So only these are looked at: no list of all
+    suppliers per customer, and no task with all suppliers of a customer.
     """
     scratch = scratch_folder(facts.sparkSession, "recommendations")
-    month = F.substring("tempo_id", 1, 6)
     known = facts.where("cliente_id IS NOT NULL AND fornitore_id IS NOT NULL AND tempo_id IS NOT NULL")
-    last = F.lit(upto) if upto else F.lit(known.agg(F.max(month)).first()[0])
-    pairs = known.where(month < last).select("cliente_id", "fornitore_id").distinct()
-    used = materialise(_with_ranking(dimension_lookup(pairs, clienti)), f"{scratch}/used")
+    month = F.substring("tempo_id", 1, 6).cast("int")
+    booked = materialise(known.groupBy("cliente_id", "fornitore_id").agg(F.min(month).alias("da"), F.max(month).alias("a")),
+                         f"{scratch}/booked")
+    last = int(upto) if upto else booked.agg(F.max("a")).first()[0]
+    used = _with_ranking(materialise(_with_zone(dimension_lookup(
+        booked.where(F.col("da") < F.lit(last)).select("cliente_id", "fornitore_id"), clienti)), f"{scratch}/used"))
     ranked = materialise(_rankings(used), f"{scratch}/ranked")
 
     spans = ranked.groupBy("graduatoria").agg(F.min("posto").alias("primo"), F.max("posto").alias("ultimo"))
-    taken = materialise(used.join(ranked, ["graduatoria", "fornitore_id"]).join(spans, "graduatoria").select(
-        "cliente_id", "posto", "primo", "ultimo"), f"{scratch}/taken")
+    places = used.join(ranked, ["graduatoria", "fornitore_id"]).select("cliente_id", "graduatoria", "posto")
+    taken = materialise(places, f"{scratch}/taken")
+    # Beyond ``limite`` no place is needed: enough free ones come before it.
+    limit = F.least(F.col("ultimo"), F.col("primo") + F.col("n") + each - 1)
+    reach = materialise(taken.groupBy("cliente_id", "graduatoria").agg(F.count(F.lit(1)).alias("n")).join(
+        F.broadcast(spans), "graduatoria").select("cliente_id", "primo", limit.alias("limite")), f"{scratch}/reach")
+    low = materialise(taken.join(reach, "cliente_id").where("posto <= limite").select("cliente_id", "posto", "limite"),
+                      f"{scratch}/low")
     after = F.sequence(F.col("posto") + 1, F.col("posto") + each)
     top = F.sequence("primo", F.col("primo") + each - 1)
-    near = taken.select("cliente_id", "ultimo", F.explode(after).alias("posto")).unionByName(
-        taken.select("cliente_id", "primo", "ultimo").distinct().select("cliente_id", "ultimo", F.explode(top).alias("posto")))
-    free = near.where("posto <= ultimo").select("cliente_id", "posto").distinct().join(taken, ["cliente_id", "posto"], "left_anti")
+    near = low.select("cliente_id", "limite", F.explode(after).alias("posto")).unionByName(
+        reach.select("cliente_id", "limite", F.explode(top).alias("posto")))
+    free = near.where("posto <= limite").select("cliente_id", "posto").distinct().join(low, ["cliente_id", "posto"], "left_anti")
     best = free.withColumn("posizione", F.row_number().over(Window.partitionBy("cliente_id").orderBy("posto"))).where(
         F.col("posizione") <= each)
     return best.join(ranked, "posto").select("cliente_id", "posizione", "fornitore_id")
 
 
-def _with_ranking(pairs: DataFrame) -> DataFrame:
-    """(cliente_id, fornitore_id, graduatoria): the zone whose ranking a customer gets, '' for the overall one."""
+def _with_zone(pairs: DataFrame) -> DataFrame:
+    """(cliente_id, fornitore_id, zona): the customer's zone in one spelling, '' if it has none."""
     zone = F.lower(F.regexp_replace(F.btrim("zona", F.lit(" \t\n\r")), r"[\s-]+", "-"))
-    named = pairs.select("cliente_id", "fornitore_id", F.coalesce(zone, F.lit("")).alias("zona"))
+    return pairs.select("cliente_id", "fornitore_id", F.coalesce(zone, F.lit("")).alias("zona"))
+
+
+def _with_ranking(named: DataFrame) -> DataFrame:
+    """(cliente_id, fornitore_id, graduatoria): the zone whose ranking a customer gets, '' for the overall one."""
     sizes = named.groupBy("zona").agg(F.count(F.lit(1)).alias("n"))
-    total = named.agg(F.count(F.lit(1))).first()[0]
+    total = named.count()
     large = [row.zona for row in sizes.where(F.col("n") >= LEAST_SHARE * total).collect()]
     return named.select("cliente_id", "fornitore_id", F.when(F.col("zona").isin(large), F.col("zona")).otherwise("").alias("graduatoria"))
 

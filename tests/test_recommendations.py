@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from servstar.operators import fact
 from servstar.operators.recommendations import supplier_recommendations
 from servstar.schemas import RAW_SCHEMAS
@@ -46,3 +48,18 @@ def test_zones_have_their_own_favourites(spark):
     got = supplier_recommendations(facts, zones, each=2).where("cliente_id IN ('C0', 'C1')").orderBy("cliente_id", "posizione").collect()
     assert [tuple(row) for row in got] == [("C0", 1, "N1"), ("C0", 2, "N2"), ("C1", 1, "S1"), ("C1", 2, "S2")]
     assert supplier_recommendations(facts.where("false"), zones).isEmpty()
+
+
+def test_requests_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(supplier):
+        seen.add(1)
+        return supplier
+
+    rows = [(f"C{i % 20}", f"F{i % 7}", f"20250{1 + i // 30}0110") for i in range(90)]
+    facts = spark.createDataFrame(rows, "cliente_id string, fornitore_id string, tempo_id string").withColumn(
+        "fornitore_id", F.udf(counted).asNondeterministic()("fornitore_id"))
+    zones = spark.createDataFrame([(f"C{i}", "Nord", None) for i in range(20)], RAW_SCHEMAS["clienti"])
+    assert not supplier_recommendations(facts, zones, each=2).isEmpty()
+    assert seen.value == len(rows)

@@ -30,6 +30,8 @@ BLANKS = b" \t"
 RUN_BYTES = 2 << 20
 #: Hashes gathered before they are counted and sent.
 HASHES = 1 << 21
+#: Phrase counts gathered in a task before they are added up, and sent if more than half are different phrases.
+PHRASES = 1 << 19
 #: Size of the filter of frequent phrases, in bits. More phrases than that make it let more through.
 FILTER_BITS = 1 << 28
 #: Words per hash partition, about; their summary has five counters for every ``threshold`` words.
@@ -211,7 +213,7 @@ def _frequent_bits(threshold: int, bits: int):
 
 
 def _count_phrases(shared, longest: int, partitions: int, bits: int):
-    """Exact counts, by words, of all phrases in each run of text that the filter lets through."""
+    """Exact counts, by words, of all phrases that the filter lets through, added up over many runs of text."""
 
     def passes(value: np.ndarray) -> np.ndarray:
         part, key = _place(value, partitions)
@@ -244,13 +246,33 @@ def _count_phrases(shared, longest: int, partitions: int, bits: int):
             pa.array(counts.astype(np.int64))], ["lang", "phrase", "words", "n"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _runs(batches):
-            if len(words.tokens):
-                yield from rows(words)
+        return added_up(batch for words in _runs(batches) if len(words.tokens) for batch in rows(words))
 
     return run
 
 
+def added_up(batches: Iterable[pa.RecordBatch], most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts ``n`` of equal phrases added up, ``most`` rows at a time: a phrase found in every text is sent rarely."""
+    most = most or PHRASES
+
+    def total() -> pa.Table:
+        sums = pa.Table.from_batches(waiting).group_by(["lang", "phrase", "words"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["lang", "phrase", "words", "n_sum"]).rename_columns(["lang", "phrase", "words", "n"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.num_rows
+        if size >= most:
+            sums = total()
+            waiting, size = sums.to_batches(), sums.num_rows
+            if size > most // 2:
+                yield from waiting
+                waiting, size = [], 0
+    if waiting:
+        yield from total().to_batches()
+
+
 def frequent_phrases(documents: DataFrame, threshold: int = 100, longest: int = 5) -> DataFrame:
     """Exact counts of every phrase of up to ``longest`` words that occurs at least ``threshold`` times in a language.
 

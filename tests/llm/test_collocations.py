@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from servstar.llm import collocations
 
@@ -77,3 +78,12 @@ def test_summary_keeps_every_frequent_key():
         summary._merge()
     assert len(summary.keys) <= summary.capacity < len(np.unique(keys)) and summary.taken < 100
     assert set(range(300)) <= set(summary.frequent().tolist())
+
+
+def test_counts_of_equal_phrases_are_added_up_before_they_are_sent():
+    batch = pa.RecordBatch.from_pylist([{"lang": "it", "phrase": f"la casa {i}", "words": 3, "n": i + 1} for i in range(4)])
+    sent = list(collocations.added_up([batch] * 50, most=10))
+    assert sum(b.num_rows for b in sent) == 4
+    different = [batch.set_column(1, "phrase", pa.array([f"{k} {i}" for i in range(4)])) for k in range(50)]
+    sent = [row for b in collocations.added_up(different * 2, most=10) for row in b.to_pylist()]
+    assert len({row["phrase"] for row in sent}) == 200 and sum(row["n"] for row in sent) == 2 * 50 * 10

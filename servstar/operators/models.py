@@ -58,8 +58,9 @@ def cancellation_model(star: DataFrame) -> DataFrame:
     """Probability that each request ends cancelled, from booking-time attributes."""
     rows = _booking_rows(cancellation_training_rows(star))
     encoder = Pipeline(stages=_encoder(BOOKING_FEATURES)).fit(rows)
-    # Requests alike in label and all features are one weighted row, whatever their number.
-    alike = rows.groupBy("label", *[f"_{c}" for c in BOOKING_FEATURES]).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    # Requests alike in label and all features are one weighted row, whatever their number; counted once for all passes.
+    alike = materialise(rows.groupBy("label", *[f"_{c}" for c in BOOKING_FEATURES]).agg(
+        F.count(F.lit(1)).cast("double").alias("_n")), scratch_folder(rows.sparkSession, "model"))
     model = LogisticRegression(regParam=0.0, maxIter=100, tol=1e-8, standardization=False, weightCol="_n").fit(
         encoder.transform(alike))
     scored = model.transform(encoder.transform(rows))

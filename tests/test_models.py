@@ -127,6 +127,24 @@ def test_booking_models_compute_the_star_once(spark, model):
     assert 0 < computed.value <= star.count()
 
 
+def test_cancellation_model_counts_alike_requests_once(spark, monkeypatch):
+    """The requests are read for the encoding, for counting those alike and for scoring, whatever the passes of the fit."""
+    counters, write = [], models.materialise
+
+    def counted_when_read(df, folder):
+        written = write(df, folder)
+        if "richiesta_id" not in df.columns:
+            return written
+        written, computed = counting(written, "_zona")
+        counters.append((computed, df.count()))
+        return written
+
+    monkeypatch.setattr(models, "materialise", counted_when_read)
+    assert models.cancellation_model(_star(spark, tables_dir("sf0.001"))).collect()
+    (computed, requests), = counters
+    assert 0 < computed.value <= 3 * requests
+
+
 def test_churn_model_computes_the_facts_once(spark):
     facts = fact.fact_with_time(RawTables(spark, tables_dir("sf0.001")).richieste).localCheckpoint()
     counted, computed = counting(facts, "stato")

@@ -2,9 +2,9 @@
 
 A plain ``Window.partitionBy(customer)`` sends every row of a customer to
 one task; with one account holding a third of all requests that task would
-hold a third of the data. These helpers split each group into time buckets,
-work inside the buckets, and stitch the buckets together through a small
-per-bucket table.
+hold a third of the data. These helpers split each large group into time
+buckets, work inside the buckets, and stitch the buckets together through a
+small per-bucket table.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows that one task may well sort as a single group; larger groups are split into buckets.
+LARGE_GROUP = 100_000
+
 
 def neighbour_in_group(df: DataFrame, group: str, order: list[str], bucket: Column,
                        values: list[str], out: str, previous: bool = True) -> DataFrame:
@@ -19,18 +22,23 @@ def neighbour_in_group(df: DataFrame, group: str, order: list[str], bucket: Colu
 
     Rows are ordered by ``order`` (unique within the group). ``bucket`` must
     be a non-decreasing function of the order (for example the hour or day
-    of a time column). Rows are ranked inside (group, bucket); a bucket's
-    first (or last) row takes the edge row of the neighbouring bucket, found
-    in a table of one row per (group, bucket), so no task ever holds a whole
-    group.
+    of a time column). Groups of more than :data:`LARGE_GROUP` rows are ranked
+    inside (group, bucket); a bucket's first (or last) row takes the edge row of
+    the neighbouring bucket, found in a table of one row per (group, bucket), so
+    no task ever holds a whole large group. All other groups are dealt out once
+    and ranked whole.
     """
-    keyed = df.withColumn("_bucket", bucket)
+    hashed = df.withColumn("_hash", F.xxhash64(group))
+    # at most one row for every LARGE_GROUP rows
+    large = F.broadcast(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > LARGE_GROUP)
+                        .select("_hash", F.lit(True).alias("_large")))
+    keyed = hashed.join(large, "_hash", "left").withColumn("_bucket", F.when(F.col("_large"), bucket)).drop("_hash", "_large")
     inside = Window.partitionBy(group, "_bucket").orderBy(*order)
     step = F.lag if previous else F.lead
     keyed = keyed.withColumn("_inside", step(F.struct(*values)).over(inside))
     carried = [v for v in values if v not in order]
     edge = (F.max if previous else F.min)(F.struct(*order, *carried)).alias("_edge")
-    edges = keyed.groupBy(group, "_bucket").agg(edge)
+    edges = hashed.join(large, "_hash").withColumn("_bucket", bucket).groupBy(group, "_bucket").agg(edge)
     across = Window.partitionBy(group).orderBy("_bucket")
     edges = edges.select(group, "_bucket", step(F.struct(*[F.col(f"_edge.{v}").alias(v)
                                                            for v in values])).over(across)

@@ -145,3 +145,18 @@ def test_join_splits_a_hot_customer(spark, scratch_dir):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_neighbours_in_small_and_large_groups(spark, monkeypatch):
+    """Groups dealt out whole and groups split by day find the same neighbours; small ones need no table of days."""
+    from pyspark.sql import functions as F
+    from servstar.operators import windows
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 'hot', string(id % 100)) AS chi", "id",
+                                        "timestamp_ntz'2025-04-01' + make_dt_interval(0, id * 7 % 900) AS quando")
+    found = []
+    for largest in (0, 500, 100_000):
+        monkeypatch.setattr(windows, "LARGE_GROUP", largest)
+        near = windows.neighbour_in_group(rows, "chi", ["quando", "id"], F.to_date("quando"), ["id"], "dopo", previous=False)
+        found.append({row.id: row.dopo and row.dopo.id for row in near.collect()})
+    assert found[0] == found[1] == found[2] and sum(after is None for after in found[0].values()) == 101
+    assert near._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Window") == 1
